@@ -30,7 +30,7 @@ def latest_pull_files(pull_log: DataFrame) -> DataFrame:
 
     The pull day of a name is the latest UTC day among its landed records.
     ``chunk`` and ``chunks_total`` come from the file's latest record of that
-    day; ``complete`` tells whether the day's distinct landed chunks number
+    day (the greater chunk on an exact tie); ``complete`` tells whether the day's distinct landed chunks number
     exactly ``chunks_total``.
     """
     landed = landed_records(pull_log)
@@ -38,7 +38,7 @@ def latest_pull_files(pull_log: DataFrame) -> DataFrame:
     today = landed.join(pull_day, (landed["name"] == pull_day["name"])
                         & (landed["day"] == pull_day["pull_day"]), "inner").drop(pull_day["name"])
     per_file = (today.groupBy("name", "output_file", "pull_day")
-                .agg(F.max_by(F.struct("chunk", "chunks_total"), "retrieved_at_utc").alias("rec")))
+                .agg(F.max(F.struct("retrieved_at_utc", "chunk", "chunks_total")).alias("rec")))
     chunks = today.groupBy("name").agg(F.count_distinct("chunk").alias("chunks_landed"))
     return (per_file.join(chunks, "name")
             .select("name", "output_file",

@@ -10,7 +10,7 @@ small, skew-split when not).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterline.functions.cells import parse_number
@@ -95,7 +95,9 @@ def stitch_legs(*legs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(stitched, overlaps)``. ``overlaps`` lists each month of a
     series holding more than one value (within a leg or across legs); such
-    series are left out of ``stitched`` entirely.
+    series are left out of ``stitched`` entirely. The legs are melted and
+    grouped once: after the grouping a series holds one row per month, so
+    the series-wide flag is a window over a calendar-bounded group.
     """
     union = legs[0]
     for leg in legs[1:]:
@@ -103,10 +105,10 @@ def stitch_legs(*legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     per_month = (union.groupBy("area", "label2", "month_p")
                  .agg(F.count("value").alias("values"), F.max("value").alias("value"),
                       F.max("leg").alias("leg"), F.collect_set("leg").alias("legs")))
+    series = Window.partitionBy("area", "label2")
+    flagged = per_month.withColumn("_bad", F.max(F.col("values") > 1).over(series))
     overlaps = per_month.where(F.col("values") > 1)
-    bad = overlaps.select("area", "label2").distinct()
-    stitched = (per_month.join(bad, ["area", "label2"], "left_anti")
-                .select("area", "label2", "month_p", "value", "leg"))
+    stitched = flagged.where(~F.col("_bad")).select("area", "label2", "month_p", "value", "leg")
     return stitched, overlaps.select("area", "label2", "month_p", "values",
                                      F.array_sort("legs").alias("legs"))
 

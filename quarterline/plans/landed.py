@@ -31,9 +31,15 @@ BOTH_SEXES = "Both sexes"
 class Landed:
     """Typed and derived series of the landed tables under ``base_dir``."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, window=WINDOW, span=SPAN):
+    def __init__(self, spark: SparkSession, base_dir: str, window=WINDOW, span=SPAN,
+                 areas: DataFrame | None = None, pull_filter=None):
+        """``areas`` (one ``area`` column) restricts every current table to
+        those normalised areas; ``pull_filter`` (a Column predicate on pull
+        records) reproduces the state as of an earlier set of pulls."""
         self.spark = spark
         self.base_dir = base_dir
+        self.areas = areas
+        self.pull_filter = pull_filter
         self.lo, self.hi = (parse_quarter_id(q) for q in window)
         self.span_lo, self.span_hi = (parse_quarter_id(q) for q in span)
         self._tables: dict[str, DataFrame] = {}
@@ -46,7 +52,8 @@ class Landed:
 
     @cached_property
     def pull_log(self) -> DataFrame:
-        return self.table(T.PULL_LOG)
+        log = self.table(T.PULL_LOG)
+        return log if self.pull_filter is None else log.where(self.pull_filter)
 
     @cached_property
     def latest_files(self) -> DataFrame:
@@ -54,10 +61,21 @@ class Landed:
 
     @cached_property
     def current_files(self) -> DataFrame:
-        return self.latest_files.select("output_file").distinct()
+        """Distinct current files, written once to the shared work folder.
+
+        Every current table joins against this list; checkpointing it keeps
+        the pull-record derivation out of each table's plan (it is one row
+        per landed file, so the write is small) and cuts its lineage.
+        """
+        return self.latest_files.select("output_file").distinct().checkpoint(eager=True)
 
     def current(self, name: str) -> DataFrame:
-        return pulls.current_rows(self.table(name), self.current_files)
+        rows = pulls.current_rows(self.table(name), self.current_files)
+        if self.areas is None:
+            return rows
+        return (rows.withColumn("_area", area_label("geolocation"))
+                .join(self.areas.select(F.col("area").alias("_area")), "_area", "left_semi")
+                .drop("_area"))
 
     # -- survey --------------------------------------------------------------
     @cached_property

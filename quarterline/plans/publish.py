@@ -174,10 +174,15 @@ def read_published(spark: SparkSession, root: str, table: str, run_id: str | Non
     return spark.read.parquet(f"{root}/runs/{run_id}/{table}")
 
 
-def write_run(star_: Star, root: str, run_id: str | None = None, only=None) -> str:
-    """Write the star tables of one run (no commit). Returns the run id."""
+def write_run(star_: Star, root: str, run_id: str | None = None, only=None,
+              tables: dict[str, DataFrame] | None = None) -> str:
+    """Write the star tables of one run (no commit). Returns the run id.
+
+    ``tables`` replaces the tables built by ``star_`` (used to merge a
+    partial rebuild with a previous run); ``only`` writes a subset.
+    """
     run_id = run_id or uuid.uuid4().hex
-    for name, df in star_.tables().items():
+    for name, df in (tables or star_.tables()).items():
         if only is not None and name not in only:
             continue
         writer = df.write.mode("overwrite")
@@ -187,11 +192,23 @@ def write_run(star_: Star, root: str, run_id: str | None = None, only=None) -> s
     return run_id
 
 
-def publish(star_: Star, root: str, gates=DEFAULT_GATES, run_id: str | None = None) -> DataFrame:
+def commit_run(star_: Star, root: str, run_id: str) -> None:
+    """Make a fully written run visible by writing its commit record, last."""
+    commit = star_.spark.createDataFrame(
+        [(run_id, dt.datetime.now(dt.timezone.utc), format_quarter_id(star_.L.lo),
+          format_quarter_id(star_.L.hi))],
+        "run_id string, committed_at timestamp, window_lo string, window_hi string")
+    commit.coalesce(1).write.mode("errorifexists").json(f"{root}/commits/{run_id}")
+
+
+def publish(star_: Star, root: str, gates=DEFAULT_GATES, run_id: str | None = None,
+            raise_blocked: bool = True) -> DataFrame:
     """Write, validate and commit one run; returns its report as a DataFrame.
 
-    Raises ``PublishBlocked`` (after writing the report, without a commit)
-    when any gating check has violations.
+    The checks run on the tables as written, so the data checked is the
+    data published. When a gating check has violations the report is
+    written without a commit, and ``PublishBlocked`` is raised unless
+    ``raise_blocked`` is false.
     """
     spark = star_.spark
     run_id = write_run(star_, root, run_id)
@@ -201,14 +218,12 @@ def publish(star_: Star, root: str, gates=DEFAULT_GATES, run_id: str | None = No
     blocked = [name for name in gates if counts.get(name, 0) > 0]
     report = run_report(star_, written, counts, run_id, blocked)
     report.write.mode("overwrite").json(f"{root}/runs/{run_id}/_report")
-    if blocked:
+    if blocked and raise_blocked:
         raise PublishBlocked(f"run {run_id} not committed; failing checks: {', '.join(blocked)}")
-    commit = spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc), format_quarter_id(star_.L.lo),
-          format_quarter_id(star_.L.hi))],
-        "run_id string, committed_at timestamp, window_lo string, window_hi string")
-    commit.coalesce(1).write.mode("errorifexists").json(f"{root}/commits/{run_id}")
-    return spark.read.json(f"{root}/runs/{run_id}/_report")
+    if not blocked:
+        commit_run(star_, root, run_id)
+    return spark.read.schema("section string, name string, value string") \
+        .json(f"{root}/runs/{run_id}/_report")
 
 
 def run_report(star_: Star, written: dict[str, DataFrame], counts: dict[str, int], run_id: str,
