@@ -257,11 +257,11 @@ def run_report(star_: Star, written: dict[str, DataFrame], counts: dict[str, int
     rec = star_.reconciliation.agg(
         F.count(F.lit(1)).alias("areas"), F.count_if("passed").alias("passed"),
         F.max("max_abs_gap").alias("max_abs_gap"))
-    diag = rec.select(F.inline(F.array(
-        F.struct(F.lit("reconciliation").alias("section"), F.lit("areas").alias("name"),
-                 F.col("areas").cast("string").alias("value")),
-        F.struct(F.lit("reconciliation"), F.lit("areas_passed"), F.col("passed").cast("string")),
-        F.struct(F.lit("reconciliation"), F.lit("max_abs_gap"), F.col("max_abs_gap").cast("string")))))
+    diag = rec.select(F.inline(F.array(*[
+        F.struct(F.lit("reconciliation").alias("section"), F.lit(name).alias("name"),
+                 F.col(src).cast("string").alias("value"))
+        for name, src in (("areas", "areas"), ("areas_passed", "passed"),
+                          ("max_abs_gap", "max_abs_gap"))])))
     check_rows = spark.createDataFrame(
         [("check", name, "passed" if n == 0 else f"failed:{n}") for name, n in counts.items()],
         "section string, name string, value string")
