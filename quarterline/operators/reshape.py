@@ -11,7 +11,7 @@ period columns are recognised by name, per layout:
   never a period.
 
 Column names are parsed once on the driver from the schema; the unpivot is a
-narrow generator (no shuffle) that attaches each cell's period as a literal.
+narrow generator (no shuffle) that attaches each cell's period by position.
 """
 
 from __future__ import annotations
@@ -72,16 +72,29 @@ def melt(df: DataFrame, id_cols, cols: list[PeriodColumn], parse: bool = True) -
 
     NULL cells are kept. ``value`` is the parsed number (NULL when missing or
     not a plain number). Repeated input rows give repeated output rows.
+
+    The cells of a row become one array that is exploded with its position;
+    the column's label, year, month or quarter token and period are then
+    looked up by that position in constant arrays, so each output row
+    carries one cell and no per-cell literals.
     """
     if not cols:
         raise ValueError("no period column of the requested layout")
-    cells = F.inline(F.array(*[
-        F.struct(F.lit(c.name).alias("label"), F.lit(c.ordinal).alias("ordinal"),
-                 F.lit(c.year).alias("year"), F.lit(c.sub).alias("sub"),
-                 F.lit(c.period).cast("int").alias("period"),
-                 F.col(f"`{c.name}`").cast("string").alias("cell"))
-        for c in cols]))
-    out = df.select(*id_cols, cells)
+    cells = F.array(*[F.col(f"`{c.name}`").cast("string") for c in cols])
+    base = df.select(*id_cols, F.posexplode(cells).alias("ordinal", "cell"))
+    ids = [c for c in base.columns if c not in ("ordinal", "cell")]
+    position = F.col("ordinal") + 1
+
+    def pick(values, type_name):
+        return F.element_at(F.array(*[F.lit(v).cast(type_name) for v in values]), position)
+
+    out = base.select(*ids,
+                      pick([c.name for c in cols], "string").alias("label"),
+                      F.col("ordinal").cast("int").alias("ordinal"),
+                      pick([c.year for c in cols], "int").alias("year"),
+                      pick([c.sub for c in cols], "string").alias("sub"),
+                      pick([c.period for c in cols], "int").alias("period"),
+                      "cell")
     if parse:
         out = out.withColumn("value", parse_number("cell"))
     return out

@@ -42,17 +42,23 @@ class PublishBlocked(RuntimeError):
 class Star:
     """The star-schema tables and their checks for one landed folder."""
 
-    def __init__(self, landed: Landed, tolerance: float = reconcile.DEFAULT_TOLERANCE):
+    def __init__(self, landed: Landed, tolerance: float = reconcile.DEFAULT_TOLERANCE,
+                 materialize: bool = False):
+        """``materialize`` writes the full-span indicator frame once to the
+        shared work folder (a checkpoint), so the four published tables, the
+        checks and the report read it instead of deriving it again."""
         self.L = landed
         self.spark = landed.spark
         self.tolerance = tolerance
+        self.materialize = materialize
 
     @cached_property
     def frame(self) -> DataFrame:
         L = self.L
-        return star.indicator_frame(L.survey_both, L.gdp_total_growth, L.gdp_total_level,
-                                    L.headline_inflation.select("area", "period", "c"),
-                                    L.span_lo, L.span_hi)
+        frame = star.indicator_frame(L.survey_both, L.gdp_total_growth, L.gdp_total_level,
+                                     L.headline_inflation.select("area", "period", "c"),
+                                     L.span_lo, L.span_hi)
+        return frame.checkpoint(eager=True) if self.materialize else frame
 
     @cached_property
     def frame_output(self) -> DataFrame:
@@ -101,7 +107,8 @@ class Star:
 
     @cached_property
     def reconciliation(self) -> DataFrame:
-        computed = self.L.headline_inflation.select("area", "period", F.col("i").alias("computed"))
+        """Computed headline inflation (from the frame) against published rates."""
+        computed = self.frame.select("area", "period", F.col("inflation_yoy").alias("computed"))
         return reconcile.reconcile(computed, self.L.published_headline_quarterly,
                                    tolerance=self.tolerance)
 

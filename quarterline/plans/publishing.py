@@ -54,7 +54,7 @@ LOAD_ORDER = ("dim_quarter", "dim_indicator", "fact_indicator_quarter", "analysi
 
 
 def _published_root(spark: SparkSession, base_dir: str) -> tuple[Star, str, DataFrame]:
-    star_ = Star(Landed(spark, base_dir))
+    star_ = Star(Landed(spark, base_dir), materialize=True)
     root = fresh_dir(spark, "star")
     report = publish(star_, root, raise_blocked=False)
     return star_, root, report
@@ -72,7 +72,7 @@ def publish_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_analysis_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the star tables as CSV; the analysis table read back as text."""
-    star_ = Star(Landed(spark, base_dir))
+    star_ = Star(Landed(spark, base_dir), materialize=True)
     folder = fresh_dir(spark, "export")
     paths = export_csv(star_.tables(), folder)
     return spark.read.option("header", True).csv(paths["analysis_quarterly"])
@@ -124,7 +124,7 @@ def load_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     The dimension and fact tables are small-keyed joins: the dimensions are
     bounded by the calendar and the catalogue, so they are broadcast.
     """
-    star_ = Star(Landed(spark, base_dir))
+    star_ = Star(Landed(spark, base_dir), materialize=True)
     folder = fresh_dir(spark, "export")
     export_csv(star_.tables(), folder)
     tables = load_star_tables(spark, folder)
@@ -152,11 +152,11 @@ def load_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_reproducible(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write a run, rebuild from the same inputs, and list rows that differ."""
-    star_ = Star(Landed(spark, base_dir))
+    star_ = Star(Landed(spark, base_dir), materialize=True)
     root = fresh_dir(spark, "star")
     run_id = write_run(star_, root)
     commit_run(star_, root, run_id)
-    rebuilt = Star(Landed(spark, base_dir))
+    rebuilt = Star(Landed(spark, base_dir), materialize=True)
     return diff_runs(rebuilt, root, run_id)
 
 
@@ -168,7 +168,7 @@ def restart_publish_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     commits it. Returns per table the visible run, its rows, and whether it
     equals a fresh uninterrupted build (``matches``).
     """
-    star_ = Star(Landed(spark, base_dir))
+    star_ = Star(Landed(spark, base_dir), materialize=True)
     root = fresh_dir(spark, "star")
     stopped = write_run(star_, root, only=("dim_quarter", "dim_indicator"))
     visible_before = latest_run(spark, root)
@@ -176,7 +176,7 @@ def restart_publish_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
         raise RuntimeError("an uncommitted run became visible")
     publish(star_, root, raise_blocked=False, gates=())
     visible = latest_run(spark, root)
-    diff = diff_runs(Star(Landed(spark, base_dir)), root, visible)
+    diff = diff_runs(Star(Landed(spark, base_dir), materialize=True), root, visible)
     differing = diff.groupBy("table_name").agg(F.count(F.lit(1)).alias("differing"))
     parts = []
     for name in STAR_TABLES:
@@ -220,7 +220,7 @@ def republish_areas(spark: SparkSession, base_dir: str, root: str, previous_run:
     Only the affected areas' series are rebuilt; dimensions are rebuilt
     whole (they are bounded by the calendar and the catalogue).
     """
-    star_ = Star(Landed(spark, base_dir, areas=areas))
+    star_ = Star(Landed(spark, base_dir, areas=areas), materialize=True)
     rebuilt = star_.tables()
     merged = {}
     for name in STAR_TABLES:
@@ -249,8 +249,9 @@ def incremental_republish(spark: SparkSession, base_dir: str) -> DataFrame:
     cutoff = F.lit(last_day).cast("timestamp")
     before = Landed(spark, base_dir, pull_filter=F.col("retrieved_at_utc") < cutoff)
     root = fresh_dir(spark, "star")
-    first = write_run(Star(before), root)
-    commit_run(Star(before), root, first)
+    earlier = Star(before, materialize=True)
+    first = write_run(earlier, root)
+    commit_run(earlier, root, first)
     areas = affected_areas(full, changed_files(before.current_files, full.current_files))
     run_id = republish_areas(spark, base_dir, root, first, areas)
     return read_published(spark, root, "analysis_quarterly", run_id)

@@ -77,3 +77,22 @@ def test_blocked_publish_commits_nothing(spark, data_root):
     with pytest.raises(P.PublishBlocked):
         P.publish(star, root)
     assert P.latest_run(spark, root) is None
+
+
+def test_incremental_republish_equals_full_rebuild(spark, data_root):
+    from quarterline.plans import jobs, publishing
+
+    base = os.path.join(data_root, "sf0.001")
+    incremental = publishing.incremental_republish(spark, base)
+    full = jobs.build_analysis_quarterly(spark, base).select(*incremental.columns)
+    assert rows(incremental) == rows(full)
+
+
+def test_loaded_star_tables_meet_their_constraints(spark, data_root):
+    from quarterline.plans import publishing
+
+    result = publishing.load_star_schema(spark, os.path.join(data_root, "sf0.001"))
+    got = result.collect()
+    assert {r["table_name"] for r in got} == set(publishing.LOAD_ORDER)
+    assert all(r["violations"] == 0 for r in got), [r for r in got if r["violations"]]
+    assert spark.table("dim_quarter").count() == 83
