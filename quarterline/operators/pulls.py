@@ -94,3 +94,41 @@ def upsert_by_day(*records: DataFrame) -> DataFrame:
     return (union.groupBy("name", "chunk", "day").agg(winner.alias("w"))
             .select("name", "chunk", "day", "w.retrieved_at_utc", "w.http_status",
                     "w.output_file", "w.sha256", "w.bytes"))
+
+
+MANIFEST_SCHEMA = ("name string, chunk int, day date, retrieved_at_utc timestamp, "
+                   "http_status int, output_file string, sha256 string, bytes bigint")
+
+
+def manifest_versions(spark, root: str) -> list[int]:
+    """Version numbers present under a manifest root (``v=<n>`` folders)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def write_manifest_version(spark, root: str, records: DataFrame) -> int:
+    """Merge new pull records into the latest manifest version, as a new version.
+
+    The existing manifest is never changed in place: the merge is written
+    to ``v=<n+1>``. If the latest version cannot be read the merge fails
+    instead of starting an empty manifest. Returns the new version number.
+    """
+    versions = manifest_versions(spark, root)
+    if versions:
+        current = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/v={versions[-1]}")
+        current.limit(1).collect()  # fails here when the version is unreadable
+        merged = upsert_by_day(current, records)
+    else:
+        merged = upsert_by_day(records)
+    new = (versions[-1] + 1) if versions else 1
+    merged.write.mode("errorifexists").parquet(f"{root}/v={new}")
+    return new

@@ -17,6 +17,7 @@ from quarterline.operators import (checks, cube, derive, forecast, profile, pull
                                    reconcile, reshape, series)
 from quarterline.plans.landed import BOTH_SEXES, CPI_HEADLINE, GDP_TOTAL, Landed
 from quarterline.plans.publish import Star
+from quarterline.session import fresh_dir
 from quarterline.sources import landing
 from quarterline.sources import tables as T
 
@@ -44,8 +45,14 @@ def latest_pull_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def manifest_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge every pull record into one manifest row per (name, chunk, UTC day)."""
-    return pulls.upsert_by_day(Landed(spark, base).pull_log)
+    """Merge every pull record into one manifest row per (name, chunk, UTC day).
+
+    The merge is written as a new manifest version under the shared work
+    folder and read back from there.
+    """
+    root = fresh_dir(spark, "manifest")
+    version = pulls.write_manifest_version(spark, root, Landed(spark, base).pull_log)
+    return spark.read.schema(pulls.MANIFEST_SCHEMA).parquet(f"{root}/v={version}")
 
 
 def landing_inventory(spark: SparkSession, base: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarterline.functions.labels import area_label
 from quarterline.functions.periods import month_start, parse_quarter_id, quarter_id
 from quarterline.operators import derive, pulls, series
+from quarterline.session import ensure_checkpoint_dir
 from quarterline.sources import tables as T
 
 # Publication window and full derivation span (quarter ids, inclusive).
@@ -38,6 +39,7 @@ class Landed:
         records) reproduces the state as of an earlier set of pulls."""
         self.spark = spark
         self.base_dir = base_dir
+        ensure_checkpoint_dir(spark)
         self.areas = areas
         self.pull_filter = pull_filter
         self.lo, self.hi = (parse_quarter_id(q) for q in window)

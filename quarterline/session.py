@@ -46,8 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared work folder, creating a local one only if none is set.
 
     On a cluster the folder comes from ``spark.checkpoint.dir`` (a shared
-    file system path). Only when the session names none, as in local tests,
-    a fresh temporary folder is created and registered.
+    file system path) and a session without it is an error. Only a local
+    session that names none (as in tests) gets a fresh temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -60,6 +60,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         path = current.get()
         spark.conf.set("spark.checkpoint.dir", path)
         return path.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     path = tempfile.mkdtemp(prefix="quarterline-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

@@ -72,3 +72,26 @@ def test_file_name_parts(spark):
     got = rows(df.select(*parse_file_name()))
     assert got == [("lfs_underemployment", "3107LFSR01.px", dt.date(2026, 5, 28), 2),
                    ("qna_gdp_growth", "5520QNAG04.px", dt.date(2026, 5, 24), 1)]
+
+
+def test_manifest_versions_never_change_in_place(spark):
+    import os
+    import tempfile
+
+    import pytest
+
+    root = os.path.join(tempfile.mkdtemp(prefix="manifest-"), "manifest")
+    log = spark.createDataFrame(RECORDS, SCHEMA)
+    assert pulls.write_manifest_version(spark, root, log.limit(4)) == 1
+    assert pulls.write_manifest_version(spark, root, log) == 2
+    v1 = spark.read.parquet(f"{root}/v=1")
+    v2 = spark.read.parquet(f"{root}/v=2")
+    assert v1.count() == pulls.upsert_by_day(log.limit(4)).count()
+    assert rows(v2) == rows(pulls.upsert_by_day(log))
+    # made-up corruption for the test: a version folder holding a file that is not parquet
+    os.makedirs(f"{root}/v=3")
+    with open(f"{root}/v=3/part-0.parquet", "w") as fh:
+        fh.write("not a parquet file")
+    with pytest.raises(Exception):
+        pulls.write_manifest_version(spark, root, log)
+    assert not os.path.exists(f"{root}/v=4")
