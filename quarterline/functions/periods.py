@@ -50,8 +50,9 @@ def period_quarter(period: Column | str) -> Column:
 
 
 def quarter_id(period: Column | str) -> Column:
-    """``YYYYQn`` text of an integer quarter period."""
-    return F.format_string("%dQ%d", period_year(period), period_quarter(period))
+    """``YYYYQn`` text of an integer quarter period; NULL for a NULL period."""
+    p = as_col(period)
+    return F.when(p.isNotNull(), F.format_string("%dQ%d", period_year(p), period_quarter(p)))
 
 
 def quarter_id_to_period(qid: Column | str) -> Column:

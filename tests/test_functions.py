@@ -58,6 +58,8 @@ def test_quarter_ids_round_trip(spark):
                     quarter_id_to_period(quarter_id("p")).alias("back")).collect()
     assert [(r["q"], r["back"]) for r in out] == [(format_quarter_id(p), p) for p in periods]
     assert format_quarter_id(parse_quarter_id("2005Q2")) == "2005Q2"
+    empty = spark.createDataFrame([(None,)], "p int").select(quarter_id("p").alias("q")).first()
+    assert empty["q"] is None
 
 
 def test_utc_day_ignores_session_zone(spark):
