@@ -24,9 +24,24 @@ def as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Unicode white space (the White_Space property): tab to carriage return, space,
+# next line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def trim_cell(c: Column | str) -> Column:
-    """Trim Unicode white space (no-break space included) at both ends."""
-    return F.regexp_replace(as_col(c), r"(?U)^\s+|\s+$", "")
+    """Trim Unicode white space (no-break space included) at both ends.
+
+    Every white-space character is first mapped to a plain space (a
+    character translation, much cheaper than a Unicode regular expression),
+    then the ends are trimmed. Inner white space stays white space, so no
+    cell that held it becomes a number or a missing marker.
+    """
+    return F.trim(F.translate(as_col(c), WHITE_SPACE, " " * len(WHITE_SPACE)))
 
 
 def is_missing_marker(c: Column | str) -> Column:
