@@ -244,6 +244,17 @@ def reconcile_inflation(spark: SparkSession, base: str) -> DataFrame:
     return reconcile.reconcile(computed, published)
 
 
+def inflation_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per area and quarter where both exist: computed and published headline inflation and their gap.
+
+    The series behind the reconciliation, for inspecting where and when the
+    computed index drifts from the publication.
+    """
+    computed, published = _inflation_pair(Landed(spark, base))
+    g = reconcile.gaps(computed, published)
+    return _q(g, "area", "quarter_id", "computed", "published", "gap")
+
+
 def worst_gap_period(spark: SparkSession, base: str) -> DataFrame:
     computed, published = _inflation_pair(Landed(spark, base))
     return reconcile.worst_gap_period(computed, published)
