@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.llm import decontaminate, jaccard_join, language_id, line_dedup, quality, token_counts
+from quarterline.llm import decontaminate, jaccard_join, language_id, line_dedup, passages, quality, token_counts
 from quarterline.sources.tables import read_table
 
 
@@ -68,3 +68,8 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document its shingles and the group of near copies it belongs to."""
     return jaccard_join.link_documents(read_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents hold, with their place in each."""
+    return passages.repeated_passages(read_table(spark, base_dir, "documents"))
