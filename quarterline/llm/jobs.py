@@ -11,9 +11,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.llm import decontaminate, jaccard_join, language_id, line_dedup, passages, quality, token_counts
+from quarterline.llm import (
+    decontaminate,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    passages,
+    pieces,
+    quality,
+    token_counts,
+    url_rules,
+)
 from quarterline.sources.tables import read_table
 
+# Which sites a crawl may keep, by host and path.
+PAGE_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
 
 def _vocabulary(name: str) -> str:
     """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -26,15 +45,17 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     A document fails the base rule with fewer than 10 words, or with more than a fifth of its
     words in repeated five-word runs; it fails the method's where it diverges from every language.
     """
-    docs = read_table(spark, base_dir, "documents")
-    scores = quality.assess(F.col("text"), quality.fit_references(docs))
+    scores = quality_scores(read_table(spark, base_dir, "documents").select("doc_id", "text", "lang"))
+    return scores.drop("text", "lang", "diverges")
+
+
+def quality_scores(docs: DataFrame) -> DataFrame:
+    """Add the counts, distances and verdicts to every document."""
+    scored = docs.withColumn("_scores", quality.assess(F.col("text"), quality.fit_references(docs)))
+    names = [column.split()[0] for column in quality.RESULT.split(",")]
+    scored = scored.withColumns({name: F.col(f"_scores.{name}") for name in names}).drop("_scores")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return (
-        docs.select("doc_id", scores.alias("scores"))
-        .select("doc_id", "scores.*")
-        .select("doc_id", *counts, failed.alias("base_failed"), (~failed & ~F.col("diverges")).alias("kept"), "class_distance", "word_distance")
-    )
+    return scored.withColumns({"base_failed": failed, "kept": ~failed & ~F.col("diverges")})
 
 
 def token_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,3 +94,23 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents hold, with their place in each."""
     return passages.repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict per crawled page."""
+    rules = spark.createDataFrame(PAGE_RULES, "rule string, action string")
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pieces of every document with merge dropout, and whether they decode to the same text."""
+    return encode_texts(read_table(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def encode_texts(docs: DataFrame) -> DataFrame:
+    """Add ``n_pieces``, ``pieces`` and ``lossless``; the document id picks the variant."""
+    variant = F.pmod(F.xxhash64("doc_id"), F.lit(pieces.VARIANTS))
+    encoded = docs.withColumn("_encoded", pieces.encode_pieces(F.col("text"), variant, _vocabulary("piece_bpe_32k.model")))
+    columns = {"n_pieces": F.size("_encoded.pieces"), "pieces": F.col("_encoded.pieces"), "lossless": F.col("_encoded.lossless")}
+    return encoded.withColumns(columns).drop("_encoded")
