@@ -1,7 +1,7 @@
 """A bit row of fixed size that tells which values cannot be in a set.
 
 Scans use it to drop rows early; the exact join that follows decides. However many values go in,
-the row never grows: it only lets more rows through to the join.
+the row never grows: it only lets more rows through to the join. Each value has two bits.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ BITS = 1 << 24
 
 
 def build(values: DataFrame, column: str) -> np.ndarray:
-    """Set the bit of every value of a long column. At most BITS / 64 small rows are gathered."""
-    bit = F.pmod(F.col(column), F.lit(BITS))
+    """Set the bits of every value of a long column. At most BITS / 64 small rows are gathered."""
+    value = F.explode(F.array(F.col(column), F.shiftright(column, 32))).alias("value")
     rows = (
-        values.select(F.floor(bit / 64).cast("int").alias("at"), F.expr(f"shiftleft(1L, cast(pmod({column}, 64) as int))").alias("bit"))
+        values.select(value)
+        .select(F.floor(F.pmod("value", F.lit(BITS)) / 64).cast("int").alias("at"), F.expr("shiftleft(1L, cast(pmod(value, 64) as int))").alias("bit"))
         .groupBy("at")
         .agg(F.bit_or("bit").alias("bits"))
         .collect()
@@ -29,6 +30,12 @@ def build(values: DataFrame, column: str) -> np.ndarray:
 
 def may_hold(row: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Per 64-bit value, False if it is certainly not in the set."""
-    values = values.view(np.uint64)
-    place = (values % np.uint64(BITS)) >> np.uint64(6)
-    return (row[place.astype(np.int64)] >> (values % np.uint64(64))) & np.uint64(1) > 0
+    found = _bit(row, values.view(np.int64))
+    left = np.flatnonzero(found)
+    found[left] = _bit(row, values.view(np.int64)[left] >> 32)
+    return found
+
+
+def _bit(row: np.ndarray, values: np.ndarray) -> np.ndarray:
+    values = (values % BITS).astype(np.uint64)
+    return (row[(values >> np.uint64(6)).astype(np.int64)] >> (values & np.uint64(63))) & np.uint64(1) > 0
