@@ -33,27 +33,27 @@ from quarterline.llm.storage import stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-ORDERED_LAST = 1 << 16
-SCAN_COST = 0.02
+ORDERED_LAST = 1 << 18
+SCAN_COST = 5
 
 
 def _often_found(docs: DataFrame, words: int) -> np.ndarray:
     """Shingles found often, most frequent last.
 
     They only shape the common order of shingles, and any order gives the same links. So it is
-    enough to note those that a batch of rows holds several times, and to keep the most frequent.
+    enough to note those that a batch of rows holds twice, and to keep the most frequent.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [values for _, values in shingle_sets(batch.column(0), words)]
             values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-            often = counts >= 8
+            often = counts > 1
             yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
     totals = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = totals.orderBy(F.desc("n"), "shingle").limit(ORDERED_LAST).collect()
-    return np.array([row["shingle"] for row in reversed(rows)], np.int64).view(np.uint64)
+    found = totals.orderBy(F.desc("n"), "shingle").limit(ORDERED_LAST).select("shingle").toArrow()
+    return found["shingle"].to_numpy()[::-1].view(np.uint64)
 
 
 def prefix_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -98,8 +98,8 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def light_limit(signatures: DataFrame, percent: int) -> int:
     """Largest size of a light set, chosen by cost from the sizes and list lengths at hand.
 
-    A posted key costs 1. Scanning a list costs ``SCAN_COST`` for each set that a posting meets;
-    list lengths are measured exactly, on every 64th shingle.
+    A posted key costs 1. Each set that a posting meets in a list costs ``SCAN_COST``, since the
+    two may have to be compared in full; list lengths are measured on every 64th shingle.
     """
     sizes = np.array(signatures.groupBy("n").count().collect(), np.int64).reshape(-1, 2)
     if not len(sizes):
@@ -116,14 +116,22 @@ def light_limit(signatures: DataFrame, percent: int) -> int:
     return int([0, *sizes[:, 0]][int(np.argmin(costs))])
 
 
-def _postings(signatures: DataFrame, limit: int, percent: int) -> DataFrame:
-    """Keys of every set: ``key``, ``doc``, ``n`` and ``most``.
+def _postings(signatures: DataFrame, limit: int, percent: int, repeated: DataFrame | None = None) -> DataFrame:
+    """Keys of every set: ``key``, ``doc``, ``n`` and ``most``; only ``repeated`` keys, if given.
 
     ``most`` bounds the overlap of two sets whose first common shingles are the key's: those and
     all that follow in the set.
     """
+    wanted = signatures.sparkSession.sparkContext.broadcast(None if repeated is None else bit_filter.build(repeated, "key"))
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in each_size(batches):
+            if wanted.value is None:
+                yield rows
+            else:
+                yield rows.filter(pa.array(bit_filter.may_hold(wanted.value, rows.column("key").to_numpy())))
+
+    def each_size(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column("n").to_numpy()
             prefix = batch.column("prefix")
@@ -140,7 +148,8 @@ def _postings(signatures: DataFrame, limit: int, percent: int) -> DataFrame:
                     first, second = values[offsets[own][:, None] + a], values[offsets[own][:, None] + b]
                     yield _rows(mix(first * np.uint64(0x9E3779B97F4A7C15) + second), ids, int(size), size + 1 - b)
 
-    return signatures.select("doc", "n", "prefix").mapInArrow(post, "key long, doc long, n long, most long")
+    posted = signatures.select("doc", "n", "prefix").mapInArrow(post, "key long, doc long, n long, most long")
+    return posted if repeated is None else posted.join(repeated, "key", "left_semi")
 
 
 def _rows(keys: np.ndarray, ids: pa.Array, size: int, most: np.ndarray) -> pa.RecordBatch:
@@ -155,10 +164,9 @@ def _rows(keys: np.ndarray, ids: pa.Array, size: int, most: np.ndarray) -> pa.Re
     return pa.RecordBatch.from_arrays(columns, ["key", "doc", "n", "most"])
 
 
-def _may_link(percent: int) -> Column:
+def _may_link(n: str, most: str, other_n: str, other_most: str, percent: int) -> Column:
     """Whether two sets under one key can be similar enough, by their sizes and places."""
-    needed = F.col("a.n") + F.col("b.n")
-    return F.least("a.most", "b.most") * (100 + percent) >= needed * percent
+    return F.least(most, other_most) * (100 + percent) >= (F.col(n) + F.col(other_n)) * percent
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -167,26 +175,27 @@ def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
     filter_row = docs.sparkSession.sparkContext.broadcast(bit_filter.build(wanted, "doc"))
 
-    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(bit_filter.may_hold(filter_row.value, batch.column(0).to_numpy())))
-            row = 0
-            for sizes, values in shingle_sets(batch.column(1), words):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sizes)), lists(sizes, values.view(np.int64))], ["doc", "shingles"])
-                row += len(sizes)
+            yield batch.filter(pa.array(bit_filter.may_hold(filter_row.value, batch.column(0).to_numpy())))
+
+    def sets(texts: pa.Array) -> list[np.ndarray]:
+        found: list[np.ndarray] = []
+        for sizes, values in shingle_sets(texts, words):
+            found += np.split(values, np.cumsum(sizes)[:-1])
+        return found
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column("left"), batch.column("right")
-            keep = np.zeros(len(batch), bool)
-            for i in range(len(batch)):
-                a, b = left[i].values.to_numpy(), right[i].values.to_numpy()
+            keep = []
+            for a, b in zip(sets(batch.column("left")), sets(batch.column("right")), strict=True):
                 common = len(np.intersect1d(a, b, assume_unique=True))
-                keep[i] = 100 * common >= percent * (len(a) + len(b) - common)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+                keep.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = stored(docs.select("doc", "text").mapInArrow(build, "doc long, shingles array<long>"), "shingles")
-    joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    # Texts pack better than their shingles, so texts travel and both sides are cut up again.
+    texts = stored(docs.select("doc", "text").mapInArrow(pick, "doc long, text string"), "compared-texts")
+    joined = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     return joined.mapInArrow(compare, "a long, b long")
 
 
@@ -210,20 +219,23 @@ def link_documents(
     # Equal sets are one set from here on, under the smallest id.
     same = [F.col("n"), F.col("digest"), F.col("digest2")]
     firsts = stored(signatures.where("n > 0").groupBy(*same).agg(F.min("doc").alias("first")), "equal-sets")
-    distinct = signatures.join(firsts.select(F.col("first").alias("doc")), "doc", "left_semi")
-    postings = _postings(distinct, light_limit(distinct, percent), percent)
-    lists_ = postings.groupBy("key").agg(F.count("*").alias("sets"), F.max_by("doc", "most").alias("tie")).where("sets > 1")
-    shared = stored(postings.join(lists_, "key"), "shared-keys")
-
-    ties = shared.where("doc != tie").select(F.least("doc", "tie").alias("a"), F.greatest("doc", "tie").alias("b"))
+    distinct = stored(signatures.join(firsts.select(F.col("first").alias("doc")), "doc", "left_semi"), "distinct-sets")
+    limit = light_limit(distinct, percent)
+    repeated = stored(_postings(distinct, limit, percent).groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
+    postings = stored(_postings(distinct, limit, percent, repeated), "postings")
+    tie = [F.max_by("doc", "most").alias("tie"), F.max_by("n", "most").alias("tie_n"), F.max("most").alias("tie_most")]
+    shared = postings.join(postings.groupBy("key").agg(*tie), "key")
+
+    near = _may_link("n", "most", "tie_n", "tie_most", percent)
+    ties = shared.where(near & (F.col("doc") != F.col("tie"))).select(F.least("doc", "tie").alias("a"), F.greatest("doc", "tie").alias("b"))
     links = stored(_verify(ties.distinct(), docs, words, percent), "links")
     groups = components(links).select(F.col("node").alias("doc"), "component")
-    grouped = stored(shared.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc")), "grouped-keys")
+    grouped = stored(postings.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc")), "grouped-keys")
     split = grouped.groupBy("key").agg((F.min("component") < F.max("component")).alias("split")).where("split").select("key")
     open_ = grouped.join(split, "key", "left_semi").select("key", "doc", "n", "most", "component")
     across = (
         open_.alias("a")
-        .join(open_.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _may_link(percent))
+        .join(open_.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _may_link("a.n", "a.most", "b.n", "b.most", percent))
         .select(F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b"))
     )
     rest = _verify(across.distinct(), docs, words, percent)
