@@ -25,7 +25,7 @@ from quarterline.llm.segments import lists
 BLANK = "▁"
 DROPOUT = 0.1
 VARIANTS = 4
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 class PieceCodec:
@@ -53,8 +53,12 @@ class PieceCodec:
         self.sizes = np.array([len(x) for x in content], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.content = np.frombuffer(b"".join(content), np.uint8)
-        self.units = regex.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
+        # Where no piece joins a letter to a full stop or comma, words stand alone before those too.
+        stops = "".join(c for c in ".," if not any(regex.search(rf"\p{{L}}\{c}", name) for name in self.ids))
+        word = rf"{BLANK}*\p{{L}}++(?=[{stops}])|" if stops else ""
+        self.units = regex.compile(f"{word}{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
         self.known: dict[int, dict[str, bytes]] = {}
+        self.older: dict[int, dict[str, bytes]] = {}
 
     def cut(self, unit: str, key: int, dropout: float) -> list[str]:
         """Merge a unit's characters by the agenda; ``key`` seeds which merges are skipped."""
@@ -107,11 +111,13 @@ class PieceCodec:
             if i:
                 found.append(array("i", [self.of_byte[b] for b in BLANK.encode()]).tobytes())
             units = self.units.findall((BLANK if i == 0 else "") + stretch.replace(" ", BLANK))
-            new = set(units).difference(known)
-            if new and len(known) > REMEMBERED:
-                known.clear()
-                new = set(units)
-            known.update((unit, self._unit_ids(unit, key, dropout)) for unit in new)
+            if new := set(units).difference(known):
+                if len(known) > REMEMBERED:
+                    # What is still in use comes back from the older half.
+                    self.older[key], known = known, {}
+                    self.known[key], new = known, set(units)
+                older = self.older.get(key, {})
+                known.update((unit, older.get(unit) or self._unit_ids(unit, key, dropout)) for unit in new)
             found.extend(map(known.__getitem__, units))
         return b"".join(found)
 
