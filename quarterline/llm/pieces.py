@@ -25,7 +25,7 @@ from quarterline.llm.segments import lists
 BLANK = "▁"
 DROPOUT = 0.1
 VARIANTS = 4
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 
 
 class PieceCodec:
@@ -55,8 +55,8 @@ class PieceCodec:
         self.content = np.frombuffer(b"".join(content), np.uint8)
         # Where no piece joins a letter to a full stop or comma, words stand alone before those too.
         stops = "".join(c for c in ".," if not any(regex.search(rf"\p{{L}}\{c}", name) for name in self.ids))
-        word = rf"{BLANK}*\p{{L}}++(?=[{stops}])|" if stops else ""
-        self.units = regex.compile(f"{word}{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
+        word = rf" *\p{{L}}++(?=[{stops}])|" if stops else ""
+        self.units = regex.compile(f"{word} *[^ \n]+| +|\n")
         self.known: dict[int, dict[str, bytes]] = {}
         self.older: dict[int, dict[str, bytes]] = {}
 
@@ -95,7 +95,7 @@ class PieceCodec:
         return [part for part in parts if part]
 
     def _unit_ids(self, unit: str, key: int, dropout: float) -> bytes:
-        parts = self.cut(unit, key, dropout)
+        parts = self.cut(unit.replace(" ", BLANK), key, dropout)
         try:
             found = [self.ids[part] for part in parts]
         except KeyError:
@@ -110,7 +110,7 @@ class PieceCodec:
         for i, stretch in enumerate(text.split(BLANK) if text else []):
             if i:
                 found.append(array("i", [self.of_byte[b] for b in BLANK.encode()]).tobytes())
-            units = self.units.findall((BLANK if i == 0 else "") + stretch.replace(" ", BLANK))
+            units = self.units.findall(stretch if i else f" {stretch}")
             if new := set(units).difference(known):
                 if len(known) > REMEMBERED:
                     # What is still in use comes back from the older half.
