@@ -9,8 +9,7 @@ forms:
 - ``norm``: Unicode white space runs become one space, trimmed, case-folded.
 - ``area``: leading dots (and white space around them) removed, then ``norm``.
   Used for area (geolocation) and series labels.
-- ``loose``: leading dots removed, then a leading numeric code with its dash
-  removed, then ``norm``.
+- ``loose``: the ``area`` form without a leading numeric code and its dash.
 
 Case folding is ``lower(upper(x))``, which folds ``ß`` to ``ss`` like
 Python's ``str.casefold``.
@@ -25,8 +24,6 @@ from quarterline.functions.cells import as_col
 
 # Leading white space and indent dots.
 _LEADING_DOTS = r"(?U)^[\s.]*"
-# Leading white space and dots, then an optional numeric code such as "01.1 - ".
-_DECORATION = r"(?U)^[\s.]*([0-9][0-9.]*\s*-\s*)?"
 
 
 def norm_label(c: Column | str) -> Column:
@@ -41,5 +38,12 @@ def area_label(c: Column | str) -> Column:
 
 
 def loose_label(c: Column | str) -> Column:
-    """Remove leading dots and a numeric code prefix, then normalise."""
-    return norm_label(F.regexp_replace(as_col(c), _DECORATION, ""))
+    """The area form without its numeric code.
+
+    What stands before the first dash is a code if it starts with a digit and has nothing but
+    digits and dots.
+    """
+    label = area_label(c)
+    head = F.rtrim(F.substring_index(label, "-", 1))
+    is_code = label.contains("-") & head.substr(1, 1).between("0", "9") & (F.translate(head, "0123456789.", "") == "")
+    return F.when(is_code, F.ltrim(F.substr(label, F.instr(label, "-") + 1))).otherwise(label)

@@ -100,8 +100,11 @@ MANIFEST_SCHEMA = ("name string, chunk int, day date, retrieved_at_utc timestamp
                    "http_status int, output_file string, sha256 string, bytes bigint")
 
 
-def manifest_versions(spark, root: str) -> list[int]:
-    """Version numbers present under a manifest root (``v=<n>`` folders)."""
+def manifest_versions(spark, root: str, complete: bool = True) -> list[int]:
+    """Version numbers under a manifest root (``v=<n>`` folders).
+
+    Only those whose write completed count, unless ``complete`` is false.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -110,7 +113,8 @@ def manifest_versions(spark, root: str) -> list[int]:
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+        done = not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit() and done:
             found.append(int(name[2:]))
     return sorted(found)
 
@@ -119,16 +123,16 @@ def write_manifest_version(spark, root: str, records: DataFrame) -> int:
     """Merge new pull records into the latest manifest version, as a new version.
 
     The existing manifest is never changed in place: the merge is written
-    to ``v=<n+1>``. If the latest version cannot be read the merge fails
-    instead of starting an empty manifest. Returns the new version number.
+    to a version after all others. A version whose write was interrupted is
+    passed over. If the latest complete one cannot be read the merge fails
+    instead of losing its records. Returns the new version number.
     """
     versions = manifest_versions(spark, root)
     if versions:
         current = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/v={versions[-1]}")
-        current.limit(1).collect()  # fails here when the version is unreadable
         merged = upsert_by_day(current, records)
     else:
         merged = upsert_by_day(records)
-    new = (versions[-1] + 1) if versions else 1
+    new = max(manifest_versions(spark, root, complete=False), default=0) + 1
     merged.write.mode("errorifexists").parquet(f"{root}/v={new}")
     return new

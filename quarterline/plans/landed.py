@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.functions.labels import area_label
-from quarterline.functions.periods import month_start, parse_quarter_id, quarter_id
+from quarterline.functions.periods import parse_quarter_id
 from quarterline.operators import derive, pulls, series
+from quarterline.operators.reshape import period_columns
 from quarterline.session import ensure_checkpoint_dir
 from quarterline.sources import tables as T
 
-# Publication window and full derivation span (quarter ids, inclusive).
+# Publication window (quarter ids, inclusive).
 WINDOW = ("2005Q2", "2025Q4")
-SPAN = ("1994Q1", "2026Q4")
 # Normalised labels of the headline series.
 GDP_TOTAL = "gross domestic product"
 CPI_HEADLINE = "0 - all items"
@@ -32,7 +32,7 @@ BOTH_SEXES = "Both sexes"
 class Landed:
     """Typed and derived series of the landed tables under ``base_dir``."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, window=WINDOW, span=SPAN,
+    def __init__(self, spark: SparkSession, base_dir: str, window=WINDOW,
                  areas: DataFrame | None = None, pull_filter=None):
         """``areas`` (one ``area`` column) restricts every current table to
         those normalised areas; ``pull_filter`` (a Column predicate on pull
@@ -43,9 +43,24 @@ class Landed:
         self.areas = areas
         self.pull_filter = pull_filter
         self.lo, self.hi = (parse_quarter_id(q) for q in window)
-        self.span_lo, self.span_hi = (parse_quarter_id(q) for q in span)
         self._tables: dict[str, DataFrame] = {}
 
+    @cached_property
+    def span(self) -> tuple[int, int]:
+        """First and last quarter that any extract can hold a value for.
+
+        Wide extracts name their periods in the header; the survey's come
+        from its years, in one small aggregation.
+        """
+        quarters = [c.period for t in (T.GDP_GROWTH, T.GDP_LEVEL)
+                    for c in period_columns(self.table(t).columns, "year_pair", "year_quarter")]
+        quarters += [c.period // 3 for t in (T.CPI_HISTORY, T.CPI_CURRENT)
+                     for c in period_columns(self.table(t).columns, "year_month")]
+        year = F.when(F.trim("year").rlike("^[0-9]{4}$"), F.trim("year")).try_cast("int")
+        for value in self.table(T.SURVEY).agg(F.min(year) * 4, F.max(year) * 4 + 3).first():
+            quarters += [] if value is None else [value]
+        return min(quarters), max(quarters)
+
     # -- raw and current rows ------------------------------------------------
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -180,11 +195,3 @@ class Landed:
         return (series.complete_quarter_mean(monthly, ["area"], value_col="inflation",
                                              out_col="published")
                 .select("area", "period", "published"))
-
-    # -- helpers -------------------------------------------------------------
-    def with_quarter_id(self, df: DataFrame, col="period") -> DataFrame:
-        return df.withColumn("quarter_id", quarter_id(col))
-
-    @staticmethod
-    def month_start_col(col="month_p"):
-        return month_start(col)

@@ -57,7 +57,7 @@ class Star:
         L = self.L
         frame = star.indicator_frame(L.survey_both, L.gdp_total_growth, L.gdp_total_level,
                                      L.headline_inflation.select("area", "period", "c"),
-                                     L.span_lo, L.span_hi)
+                                     *L.span)
         return frame.checkpoint(eager=True) if self.materialize else frame
 
     @cached_property
@@ -315,7 +315,8 @@ def export_csv(tables: dict[str, DataFrame], folder: str, digits: int = 4) -> di
         for f in df.schema.fields:
             c = F.col(f"`{f.name}`")
             if f.dataType.typeName() == "double":
-                c = F.round(c, digits)
+                # A decimal is written plainly, never with an exponent.
+                c = F.round(c, digits).cast(f"decimal(38,{digits})")
             cols.append(c.alias(f.name))
         out = df
         order = keys.get(name, df.columns[:1])
@@ -328,7 +329,3 @@ def export_csv(tables: dict[str, DataFrame], folder: str, digits: int = 4) -> di
             .option("nullValue", "").option("dateFormat", "yyyy-MM-dd").csv(path)
         paths[name] = path
     return paths
-
-
-def source_tables(L: Landed) -> dict[str, DataFrame]:
-    return {t: L.table(t) for t in T.DATA_TABLES}

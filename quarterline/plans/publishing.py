@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.functions.labels import area_label
+from quarterline.functions.periods import utc_day
 from quarterline.operators import checks, pulls, star
 from quarterline.plans.landed import Landed
 from quarterline.plans.publish import (STAR_TABLES, Star, check_reproducible as diff_runs,
@@ -246,8 +247,7 @@ def incremental_republish(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     full = Landed(spark, base_dir)
     last_day = pulls.landed_records(full.pull_log).agg(F.max("day").alias("d")).first()["d"]
-    cutoff = F.lit(last_day).cast("timestamp")
-    before = Landed(spark, base_dir, pull_filter=F.col("retrieved_at_utc") < cutoff)
+    before = Landed(spark, base_dir, pull_filter=utc_day("retrieved_at_utc") < F.lit(last_day))
     root = fresh_dir(spark, "star")
     earlier = Star(before, materialize=True)
     first = write_run(earlier, root)

@@ -50,22 +50,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     session that names none (as in tests) gets a fresh temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if configured:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
         if not current.isDefined():
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
-        path = current.get()
-        spark.conf.set("spark.checkpoint.dir", path)
-        return path.rstrip("/")
+        return current.get().rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    path = tempfile.mkdtemp(prefix="quarterline-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarterline-"))
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

@@ -86,7 +86,9 @@ class PullStateStore:
     def committed_batch(self) -> int | None:
         try:
             marks = self.spark.read.schema("batch_id long").json(f"{self.root}/commits/*")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = marks.agg(F.max("batch_id").alias("b")).first()
         return None if row is None or row["b"] is None else int(row["b"])
@@ -145,6 +147,7 @@ def stream_latest_pulls(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = base_dir.rstrip("/")
     name = f"{T.PULL_LOG}.parquet"
     work = fresh_dir(spark, "pull-stream")
-    store = run_stream(spark, folder, pull_log_schema(spark, f"{folder}/{name}"),
-                       f"{work}/state", f"{work}/checkpoint", glob=name)
+    # The table may be one file or a folder of part files; the pattern finds either.
+    store = run_stream(spark, f"{folder}/{name}*", pull_log_schema(spark, f"{folder}/{name}"),
+                       f"{work}/state", f"{work}/checkpoint")
     return current_files(store.read())

@@ -92,6 +92,7 @@ def test_manifest_versions_never_change_in_place(spark):
     os.makedirs(f"{root}/v=3")
     with open(f"{root}/v=3/part-0.parquet", "w") as fh:
         fh.write("not a parquet file")
+    open(f"{root}/v=3/_SUCCESS", "w").close()  # its write completed, so it counts
     with pytest.raises(Exception):
         pulls.write_manifest_version(spark, root, log)
     assert not os.path.exists(f"{root}/v=4")
