@@ -10,6 +10,7 @@ the pieces are those of the vocabulary's own library.
 from __future__ import annotations
 
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -144,18 +145,22 @@ def encode_pieces(text: Column, variant: Column, model_path: str, seed: int = 0,
     with open(model_path, "rb") as file:
         model = file.read()
 
-    def encode(texts: pa.Array, variants: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         codec = _codec(model)
-        found, same = [], []
-        for text, variant in zip(texts, variants, strict=True):
-            plain = text.as_py() or ""
-            found.append(codec.encode(plain, (seed * 1_000_003 + (variant.as_py() or 0)) * 65_537 % 2**32, dropout))
-            same.append(codec.decode(np.frombuffer(found[-1], np.int32)) == plain.encode())
-        sizes = np.array([len(x) // 4 for x in found], np.int64)
-        pieces = lists(sizes, np.frombuffer(b"".join(found), np.int32))
-        return pa.StructArray.from_arrays([pieces, pa.array(same, pa.bool_())], ["pieces", "lossless"])
-
-    encode.__annotations__ = {"texts": pa.Array, "variants": pa.Array, "return": pa.Array}
+        for texts, variants in batches:
+            found, same = [], []
+            for text, variant in zip(texts, variants, strict=True):
+                plain = text.as_py() or ""
+                found.append(codec.encode(plain, (seed * 1_000_003 + (variant.as_py() or 0)) * 65_537 % 2**32, dropout))
+                same.append(codec.decode(np.frombuffer(found[-1], np.int32)) == plain.encode())
+            sizes = np.array([len(x) // 4 for x in found], np.int64)
+            pieces = lists(sizes, np.frombuffer(b"".join(found), np.int32))
+            yield pa.StructArray.from_arrays([pieces, pa.array(same, pa.bool_())], ["pieces", "lossless"])
+        # The worker lives on for other tasks, which need its memory.
+        codec.known.clear()
+        codec.older.clear()
+
+    encode.__annotations__ = {"batches": Iterator[tuple[pa.Array, ...]], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode, "pieces array<int>, lossless boolean")(text, variant.cast("long"))
 
 
