@@ -46,10 +46,10 @@ def _often_found(docs: DataFrame, words: int) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [values for _, values in shingle_sets(batch.column(0), words)]
-            values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-            often = counts > 1
-            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+            values = np.concatenate([np.zeros(0, np.uint64), *(found for _, found in shingle_sets(batch.column(0), words))])
+            values.sort()
+            again, more = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(again.view(np.int64)), pa.array(more + 1)], ["shingle", "n"])
 
     totals = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     found = totals.orderBy(F.desc("n"), "shingle").limit(ORDERED_LAST).select("shingle").toArrow()
