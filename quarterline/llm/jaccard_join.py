@@ -35,21 +35,31 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 ORDERED_LAST = 1 << 18
 SCAN_COST = 5
+COUNTED_TOGETHER = 5_000_000
 
 
 def _often_found(docs: DataFrame, words: int) -> np.ndarray:
     """Shingles found often, most frequent last.
 
     They only shape the common order of shingles, and any order gives the same links. So it is
-    enough to note those that a batch of rows holds twice, and to keep the most frequent.
+    enough to note those found twice in some millions of neighbouring ones, and to keep the most frequent.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.uint64)]
         for batch in batches:
-            values = np.concatenate([np.zeros(0, np.uint64), *(found for _, found in shingle_sets(batch.column(0), words))])
-            values.sort()
-            again, more = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(again.view(np.int64)), pa.array(more + 1)], ["shingle", "n"])
+            for _, found in shingle_sets(batch.column(0), words):
+                held.append(found)
+                if sum(map(len, held)) >= COUNTED_TOGETHER:
+                    yield repeated(held)
+                    held = [np.zeros(0, np.uint64)]
+        yield repeated(held)
+
+    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
+        values = np.concatenate(held)
+        values.sort()
+        again, more = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(again.view(np.int64)), pa.array(more + 1)], ["shingle", "n"])
 
     totals = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     found = totals.orderBy(F.desc("n"), "shingle").limit(ORDERED_LAST).select("shingle").toArrow()
