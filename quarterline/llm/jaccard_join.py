@@ -15,6 +15,10 @@ Links are then found in two steps. Every list is first tied to one of its sets,
 groups of near copies by a number of comparisons that grows with their members. Only lists that
 still span several groups are compared pair by pair, and only across groups. So each document's
 group is exactly its connected component, while most pairs within a group are never formed.
+
+Before two texts are compared in full, their sketches are: a sketch holds, per bit, whether an odd
+number of shingles fell on it. Each differing bit proves a differing shingle, so half-similar texts
+are told apart without reading them, and no link is lost.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ PERCENT = 80
 ORDERED_LAST = 1 << 18
 SCAN_COST = 5
 COUNTED_TOGETHER = 5_000_000
+SKETCH_LONGS = 8
 
 
 def _often_found(docs: DataFrame, words: int) -> np.ndarray:
@@ -71,8 +76,17 @@ def prefix_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.where(sizes > 0, sizes - (sizes * percent + 99) // 100 + 1, 0)
 
 
+def sketches(rows: np.ndarray, values: np.ndarray, n_sets: int) -> np.ndarray:
+    """Per set a row of bits: whether an odd number of its values fell on each."""
+    found = np.zeros(n_sets * SKETCH_LONGS, np.uint64)
+    spread = mix(values)
+    place = rows * SKETCH_LONGS + (spread >> np.uint64(6)).astype(np.int64) % SKETCH_LONGS
+    np.bitwise_xor.at(found, place, np.uint64(1) << (spread & np.uint64(63)))
+    return found.view(np.int64)
+
+
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit digest of the set, and its prefix and one shingle more."""
+    """Per document: set size, a 128-bit digest and a sketch of the set, its prefix and one shingle more."""
     often = _often_found(docs, words)
     by_value = np.argsort(often)
     shared = docs.sparkSession.sparkContext.broadcast((often[by_value], by_value))
@@ -98,10 +112,11 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     digests.append(pa.array((sums[starts + sizes] - sums[starts]).view(np.int64)))
                 own = batch.column(0).slice(row, len(sizes))
                 row += len(sizes)
-                columns = [own, pa.array(sizes.astype(np.int64)), *digests, lists(length, ordered[keep].view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "digest", "digest2", "prefix"])
+                sketch = lists(np.full(len(sizes), SKETCH_LONGS), sketches(rows, values, len(sizes)))
+                columns = [own, pa.array(sizes.astype(np.int64)), *digests, sketch, lists(length, ordered[keep].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "digest", "digest2", "sketch", "prefix"])
 
-    schema = "doc long, n long, digest long, digest2 long, prefix array<long>"
+    schema = "doc long, n long, digest long, digest2 long, sketch array<long>, prefix array<long>"
     return stored(docs.select("doc", "text").mapInArrow(sign, schema), "signatures")
 
 
@@ -179,6 +194,13 @@ def _may_link(n: str, most: str, other_n: str, other_most: str, percent: int) ->
     return F.least(most, other_most) * (100 + percent) >= (F.col(n) + F.col(other_n)) * percent
 
 
+def _sketches_agree(percent: int) -> Column:
+    """Whether the sets of rows ``a`` and ``b`` can be similar enough, by their sketches."""
+    total = F.col("a.n") + F.col("b.n")
+    differ = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
+    return (total - differ) * (100 + percent) >= total * 2 * percent
+
+
 def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole shingle sets are similar enough."""
     pairs = stored(pairs, "pairs")
@@ -238,14 +260,22 @@ def link_documents(
 
     near = _may_link("n", "most", "tie_n", "tie_most", percent)
     ties = shared.where(near & (F.col("doc") != F.col("tie"))).select(F.least("doc", "tie").alias("a"), F.greatest("doc", "tie").alias("b"))
-    links = stored(_verify(ties.distinct(), docs, words, percent), "links")
+    drawn = distinct.select("doc", "n", "sketch")
+    near_ties = (
+        ties.distinct()
+        .join(drawn.alias("a"), F.col("a") == F.col("a.doc"))
+        .join(drawn.alias("b"), (F.col("b") == F.col("b.doc")) & _sketches_agree(percent))
+        .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
+    )
+    links = stored(_verify(near_ties, docs, words, percent), "links")
     groups = components(links).select(F.col("node").alias("doc"), "component")
     grouped = stored(postings.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc")), "grouped-keys")
     split = grouped.groupBy("key").agg((F.min("component") < F.max("component")).alias("split")).where("split").select("key")
-    open_ = grouped.join(split, "key", "left_semi").select("key", "doc", "n", "most", "component")
+    open_ = grouped.join(split, "key", "left_semi").select("key", "doc", "most", "component").join(drawn, "doc")
+    apart = (F.col("a.component") < F.col("b.component")) & _may_link("a.n", "a.most", "b.n", "b.most", percent)
     across = (
         open_.alias("a")
-        .join(open_.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _may_link("a.n", "a.most", "b.n", "b.most", percent))
+        .join(open_.alias("b"), (F.col("a.key") == F.col("b.key")) & apart & _sketches_agree(percent))
         .select(F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b"))
     )
     rest = _verify(across.distinct(), docs, words, percent)

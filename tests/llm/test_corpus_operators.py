@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -64,6 +65,18 @@ def test_near_copies_do_not_depend_on_the_light_limit(spark, copies, limit, monk
     assert sorted(map(tuple, jaccard_join.link_documents(frame(spark, copies)).collect())) == expected
 
 
+def test_sketches_never_differ_in_more_bits_than_sets_in_values():
+    rng = np.random.default_rng(3)
+    for size in (1, 20, 400, 3000):
+        values = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        for changed in {0, 1, size // 3}:
+            other = np.concatenate([values[changed:], rng.integers(0, 2**63, changed, dtype=np.uint64)])
+            both = np.concatenate([values, other])
+            a, b = jaccard_join.sketches(np.repeat([0, 1], [len(values), len(other)]), both, 2).reshape(2, -1)
+            differ = sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
+            assert differ <= 2 * changed and (differ > 0 or not changed)
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert jaccard_join.link_documents(frame(spark, ["x"]).limit(0)).collect() == []
 
