@@ -109,8 +109,7 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encode_texts(docs: DataFrame) -> DataFrame:
-    """Add ``n_pieces``, ``pieces`` and ``lossless``; the document id picks the variant."""
-    variant = F.pmod(F.xxhash64("doc_id"), F.lit(pieces.VARIANTS))
-    encoded = docs.withColumn("_encoded", pieces.encode_pieces(F.col("text"), variant, _vocabulary("piece_bpe_32k.model")))
+    """Add ``n_pieces``, ``pieces`` and ``lossless``; the document id seeds which merges are skipped."""
+    encoded = docs.withColumn("_encoded", pieces.encode_pieces(F.col("text"), F.xxhash64("doc_id"), _vocabulary("piece_bpe_32k.model")))
     columns = {"n_pieces": F.size("_encoded.pieces"), "pieces": F.col("_encoded.pieces"), "lossless": F.col("_encoded.lossless")}
     return encoded.withColumns(columns).drop("_encoded")

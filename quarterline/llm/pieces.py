@@ -1,16 +1,17 @@
 """Encode texts with a merge-type piece vocabulary, with seeded merge dropout, and decode them.
 
 The encoder keeps an agenda of neighbouring pieces that the vocabulary can merge, best first. A
-keyed hash decides for each candidate whether it is skipped. So a text can be cut in several
-ways, each of them repeatable: the key is made of a seed and the document's variant. Pieces,
-however they were cut, always join to the same text, so decoding loses nothing. Without dropout
-the pieces are those of the vocabulary's own library.
+keyed hash decides for each candidate whether it is skipped. The key is made of a seed, the
+document's key and the word's place in the text, so every occurrence of a word is cut on its own,
+and repeatably. Only cuts that skip nothing are remembered and used again. Pieces, however they
+were cut, always join to the same text, so decoding loses nothing. Without dropout the pieces are
+those of the vocabulary's own library.
 """
 
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -21,12 +22,33 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterline.llm.segments import lists
+from quarterline.llm.segments import lists, mix
 
 BLANK = "▁"
 DROPOUT = 0.1
-VARIANTS = 4
 REMEMBERED = 150_000
+# Units of up to so many characters are merged many at a time, over so many characters of text.
+SHORT = 32
+TOGETHER = 400_000
+NO_MERGE = 2**63 - 1
+
+
+def _skipped(values: np.ndarray, dropout: float) -> np.ndarray:
+    """Which merges ``PieceCodec.cut`` skips, given their hash inputs with the key added."""
+    values = values * np.uint32(0xC2B2AE3D)
+    return (values ^ values >> np.uint32(15)) * np.uint32(0x27D4EB2F) < int(dropout * 2**32)
+
+
+def _hash_inputs(candidates: np.ndarray) -> np.ndarray:
+    """What ``PieceCodec.cut`` hashes with the key, from a merge's order and start."""
+    order, start = (candidates >> 40).astype(np.uint32), (candidates >> 32 & 0xFF).astype(np.uint32)
+    return order * np.uint32(0x9E3779B1) + start * np.uint32(0x85EBCA77)
+
+
+def _packed(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Neighbouring runs of 32-bit values as bytes."""
+    data, ends = values.tobytes(), (4 * np.cumsum(sizes)).tolist()
+    return [data[i:j] for i, j in zip([0, *ends], ends, strict=False)]
 
 
 class PieceCodec:
@@ -58,11 +80,23 @@ class PieceCodec:
         stops = "".join(c for c in ".," if not any(regex.search(rf"\p{{L}}\{c}", name) for name in self.ids))
         word = rf" *\p{{L}}++(?=[{stops}])|" if stops else ""
         self.units = regex.compile(f"{word} *[^ \n]+| +|\n")
-        self.known: dict[int, dict[str, bytes]] = {}
-        self.older: dict[int, dict[str, bytes]] = {}
+        # Which two neighbouring pieces make a third, by number, with a last entry that no pair reaches.
+        joined = sorted(
+            ((self.ids[name[:i]] + 1) * (size + 1) + self.ids[name[i:]] + 1, self.order[name] << 40 | whole)
+            for name, whole in self.ids.items()
+            for i in range(1, len(name))
+            if name[:i] in self.ids and name[i:] in self.ids
+        )
+        self.pairs, self.merged = np.array([*joined, (NO_MERGE, 0)], np.int64).T.copy()
+        # Per unit, the ids of its cut without skipped merges, those merges' hash inputs, and its letters' pieces.
+        self.known: dict[str, tuple[bytes, bytes, bytes]] = {}
+        self.older: dict[str, tuple[bytes, bytes, bytes]] = {}
 
-    def cut(self, unit: str, key: int, dropout: float) -> list[str]:
-        """Merge a unit's characters by the agenda; ``key`` seeds which merges are skipped."""
+    def cut(self, unit: str, key: int = 0, dropout: float = 0.0, merges: array | None = None) -> list[str]:
+        """Merge a unit's characters by the agenda; ``key`` seeds which merges are skipped.
+
+        ``merges`` takes the hash input of every merge that was made.
+        """
         parts = list(unit)
         size = len(parts)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
@@ -84,6 +118,8 @@ class PieceCodec:
                 value = ((candidate >> 40) * 0x9E3779B1 + i * 0x85EBCA77 + key) * 0xC2B2AE3D & 0xFFFFFFFF
                 if (value ^ value >> 15) * 0x27D4EB2F & 0xFFFFFFFF < limit:
                     continue
+            if merges is not None:
+                merges.append((candidate >> 40) * 0x9E3779B1 + i * 0x85EBCA77 & 0xFFFFFFFF)
             parts[i], parts[j] = pair, ""
             after[i] = k = after[j]
             if k < size:
@@ -95,32 +131,119 @@ class PieceCodec:
                 heappush(agenda, order[parts[h] + pair] << 40 | h)
         return [part for part in parts if part]
 
-    def _unit_ids(self, unit: str, key: int, dropout: float) -> bytes:
-        parts = self.cut(unit.replace(" ", BLANK), key, dropout)
+    def _ids(self, parts: list[str]) -> bytes:
         try:
             found = [self.ids[part] for part in parts]
         except KeyError:
             found = [i for part in parts for i in ([self.ids[part]] if part in self.ids else map(self.of_byte.__getitem__, part.encode()))]
         return array("i", found).tobytes()
 
-    def encode(self, text: str, key: int, dropout: float) -> bytes:
-        """Piece ids of a text as packed 32-bit numbers."""
-        known = self.known.setdefault(key, {})
-        found: list[bytes] = []
-        # A blank mark that is part of the text itself is written in byte pieces.
-        for i, stretch in enumerate(text.split(BLANK) if text else []):
-            if i:
-                found.append(array("i", [self.of_byte[b] for b in BLANK.encode()]).tobytes())
-            units = self.units.findall(stretch if i else f" {stretch}")
-            if new := set(units).difference(known):
-                if len(known) > REMEMBERED:
-                    # What is still in use comes back from the older half.
-                    self.older[key], known = known, {}
-                    self.known[key], new = known, set(units)
-                older = self.older.get(key, {})
-                known.update((unit, older.get(unit) or self._unit_ids(unit, key, dropout)) for unit in new)
-            found.extend(map(known.__getitem__, units))
-        return b"".join(found)
+    def _letters(self, word: str) -> bytes:
+        """The piece of each character of a short word; nothing for a word that is long or has others."""
+        if len(word) > SHORT or not set(word) <= self.ids.keys():
+            return b""
+        return array("i", map(self.ids.__getitem__, word)).tobytes()
+
+    def _learn(self, units: set[str]) -> None:
+        """Remember the units' cuts without skipped merges."""
+        by_size: dict[int, list[tuple[str, bytes]]] = {}
+        for unit in units:
+            word = unit.replace(" ", BLANK)
+            if unit in self.older:
+                self.known[unit] = self.older[unit]
+            elif unit == BLANK:
+                # A blank mark that is part of the text itself is written in byte pieces.
+                self.known[unit] = array("i", [self.of_byte[b] for b in BLANK.encode()]).tobytes(), b"", b""
+            elif letters := self._letters(word):
+                by_size.setdefault(len(word), []).append((unit, letters))
+            else:
+                merges = array("I")
+                self.known[unit] = self._ids(self.cut(word, merges=merges)), merges.tobytes(), b""
+        for size, group in by_size.items():
+            names, letters = zip(*group, strict=True)
+            self.known.update(zip(names, zip(*self._cut_together(letters, size), letters, strict=True), strict=True))
+
+    def _candidates(self, left: np.ndarray, right: np.ndarray, start: np.ndarray, keys: np.ndarray | None, dropout: float) -> np.ndarray:
+        """Agenda entries of neighbouring pieces: a merge's order, start and piece, unless there is none or it is skipped."""
+        pairs = (left + 1) * (len(self.sizes) + 1) + right + 1
+        place = np.searchsorted(self.pairs, pairs)
+        found = np.where(self.pairs[place] == pairs, self.merged[place] + (start << 32), NO_MERGE)
+        if keys is not None:
+            found[_skipped(_hash_inputs(found) + keys, dropout)] = NO_MERGE
+        return found
+
+    def _cut_together(
+        self, letters: Sequence[bytes], size: int, keys: np.ndarray | None = None, dropout: float = 0.0
+    ) -> tuple[list[bytes], list[bytes]]:
+        """What ``cut`` gives for many units of ``size`` characters, from the pieces of those: ids and merges."""
+        count, wide = len(letters), size + 1
+        # The place past the end holds no piece, so nothing merges with it.
+        made = np.full((count, wide), -1, np.int64)
+        made[:, :size] = np.frombuffer(b"".join(letters), np.int32).reshape(count, size)
+        stop = np.tile(np.arange(1, wide + 1), (count, 1))
+        before = np.tile(np.arange(-1, size) % wide, (count, 1))
+        agenda = np.full((count, wide), NO_MERGE)
+        agenda[:, :size] = self._candidates(made[:, :-1], made[:, 1:], np.arange(size), None if keys is None else keys[:, None], dropout)
+        rows = np.arange(count)
+        merged, merges = [rows[:0]], [rows[:0]]
+        while len(rows):
+            i = agenda[rows].argmin(1)
+            best = agenda[rows, i]
+            open_ = best < NO_MERGE
+            rows, i, best = rows[open_], i[open_], best[open_]
+            merged.append(rows)
+            merges.append(best)
+            own = None if keys is None else keys[rows]
+            piece = best & 0xFFFFFFFF
+            j = stop[rows, i]
+            k = stop[rows, j]
+            made[rows, i], made[rows, j] = piece, -1
+            stop[rows, i], before[rows, k] = k, i
+            agenda[rows, j] = NO_MERGE
+            agenda[rows, i] = self._candidates(piece, made[rows, k], i, own, dropout)
+            h = before[rows, i]
+            agenda[rows, h] = self._candidates(made[rows, h], piece, h, own, dropout)
+        left = made >= 0
+        owners = np.concatenate(merged)
+        inputs = _hash_inputs(np.concatenate(merges)[np.argsort(owners, kind="stable")])
+        return _packed(made[left].astype(np.int32), left.sum(1)), _packed(inputs, np.bincount(owners, minlength=count))
+
+    def encode(self, texts: list[str], keys: list[int], dropout: float) -> list[bytes]:
+        """Piece ids of each text as packed 32-bit numbers; its key and a word's place seed the skipped merges."""
+        units: list[str] = []
+        ends = []
+        for text in texts:
+            for i, stretch in enumerate(text.split(BLANK) if text else []):
+                if i:
+                    units.append(BLANK)
+                units += self.units.findall(stretch if i else f" {stretch}")
+            ends.append(len(units))
+        if new := set(units).difference(self.known):
+            if len(self.known) > REMEMBERED:
+                # What is still in use comes back from the older half.
+                self.older, self.known, new = self.known, {}, set(units)
+            self._learn(new)
+        whole = list(map(self.known.__getitem__, units))
+        found = [ids for ids, _, _ in whole]
+        if dropout:
+            sizes = np.diff(ends, prepend=0)
+            places = np.arange(len(units)) - np.repeat(np.array(ends) - sizes, sizes)
+            seeds = np.repeat(mix(np.array([key % 2**64 for key in keys], np.uint64)), sizes)
+            unit_keys = (mix(seeds + places.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+            merges = [x for _, x, _ in whole]
+            unit = np.repeat(np.arange(len(units)), np.fromiter(map(len, merges), np.int64, len(units)) // 4)
+            skipped = _skipped(np.frombuffer(b"".join(merges), np.uint32) + unit_keys[unit], dropout)
+            by_size: dict[int, list[int]] = {}
+            for i in np.unique(unit[skipped]).tolist():
+                if whole[i][2]:
+                    by_size.setdefault(len(units[i]), []).append(i)
+                else:
+                    found[i] = self._ids(self.cut(units[i].replace(" ", BLANK), int(unit_keys[i]), dropout))
+            for size, chosen in by_size.items():
+                cuts, _ = self._cut_together([whole[i][2] for i in chosen], size, unit_keys[chosen], dropout)
+                for i, ids in zip(chosen, cuts, strict=True):
+                    found[i] = ids
+        return [b"".join(found[i:j]) for i, j in zip([0, *ends], ends, strict=False)]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of a sequence of ids, without the blank that encoding puts in front."""
@@ -135,24 +258,31 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def encode_pieces(text: Column, variant: Column, model_path: str, seed: int = 0, dropout: float = DROPOUT) -> Column:
+def encode_pieces(text: Column, key: Column, model_path: str, seed: int = 0, dropout: float = DROPOUT) -> Column:
     """Piece ids of each whole text, and whether decoding them gives the text back.
 
-    ``variant`` is a small whole number: texts of equal variants share how a word is cut, those of
-    different variants need not. The struct has ``pieces`` and ``lossless``. A null text has no
-    pieces, like an empty one. The file is read once, where the query is built.
+    ``key`` is a whole number that tells texts apart, such as a hash of the document's id: with the
+    seed it decides which merges are skipped at each place of the text. The struct has ``pieces``
+    and ``lossless``. A null text has no pieces, like an empty one. The file is read once, where
+    the query is built.
     """
     with open(model_path, "rb") as file:
         model = file.read()
 
     def encode(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         codec = _codec(model)
-        for texts, variants in batches:
-            found, same = [], []
-            for text, variant in zip(texts, variants, strict=True):
-                plain = text.as_py() or ""
-                found.append(codec.encode(plain, (seed * 1_000_003 + (variant.as_py() or 0)) * 65_537 % 2**32, dropout))
-                same.append(codec.decode(np.frombuffer(found[-1], np.int32)) == plain.encode())
+        for texts, keys in batches:
+            plain = [text or "" for text in texts.to_pylist()]
+            seeds = [seed * 0x9E3779B97F4A7C15 + (key or 0) for key in keys.to_pylist()]
+            found: list[bytes] = []
+            while len(found) < len(plain):
+                first = last = len(found)
+                size = 0
+                while last < len(plain) and size < TOGETHER:
+                    size += len(plain[last])
+                    last += 1
+                found += codec.encode(plain[first:last], seeds[first:last], dropout)
+            same = [codec.decode(np.frombuffer(x, np.int32)) == text.encode() for x, text in zip(found, plain, strict=True)]
             sizes = np.array([len(x) // 4 for x in found], np.int64)
             pieces = lists(sizes, np.frombuffer(b"".join(found), np.int32))
             yield pa.StructArray.from_arrays([pieces, pa.array(same, pa.bool_())], ["pieces", "lossless"])
@@ -161,7 +291,7 @@ def encode_pieces(text: Column, variant: Column, model_path: str, seed: int = 0,
         codec.older.clear()
 
     encode.__annotations__ = {"batches": Iterator[tuple[pa.Array, ...]], "return": Iterator[pa.Array]}
-    return F.arrow_udf(encode, "pieces array<int>, lossless boolean")(text, variant.cast("long"))
+    return F.arrow_udf(encode, "pieces array<int>, lossless boolean")(text, key.cast("long"))
 
 
 def decode_pieces(pieces: Column, model_path: str) -> Column:

@@ -92,6 +92,31 @@ def test_pieces_round_trip_and_vary(spark):
     assert len(set(cuts)) > 1
 
 
+def test_every_occurrence_of_a_word_is_cut_on_its_own(spark):
+    # Invented: one sentence over and over, in documents that differ only by their id.
+    docs = frame(spark, ["an unremarkable sentence about segmentation " * 50] * 40)
+    got = [r["pieces"] for r in jobs.encode_texts(docs).collect()]
+    assert len(set(map(tuple, got))) == 40
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = pieces.PieceCodec(file.read())
+    word = codec.encode(["unremarkable " * 300], [1], 0.1)[0]
+    starts = [i for i, x in enumerate(np.frombuffer(word, np.int32)) if codec.content[codec.starts[x]] == ord(" ")]
+    cuts = {word[4 * i : 4 * j] for i, j in zip(starts, starts[1:], strict=False)}
+    assert len(cuts) > 4
+
+
+def test_merging_units_together_equals_merging_each(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = pieces.PieceCodec(file.read())
+    words = [" sentence", " unremarkable", "x", "  ", " aaaaaaaa", " segmentation", " of", " theretherethe"]
+    for dropout in (0.0, 0.1, 0.6):
+        for word in words:
+            keys = np.arange(200, dtype=np.uint32) * np.uint32(0x9E3779B1)
+            letters = codec._letters(word.replace(" ", pieces.BLANK))
+            cuts, _ = codec._cut_together([letters] * 200, len(word), keys, dropout)
+            assert cuts == [codec._ids(codec.cut(word.replace(" ", pieces.BLANK), int(key), dropout)) for key in keys]
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     found = jobs.languages(spark, os.path.join(data_root, "sf0.01")).join(docs.select("doc_id", "lang"), "doc_id")
