@@ -41,17 +41,25 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
+    """Keep one document, that with the smallest id, of each group of near copies.
+
+    Rows that repeat both id and text count as one. Documents without an id all stay.
+    """
     _small_batches(spark)
-    groups = jaccard_join.link_documents(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    ids = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    repeated = stored(ids.where("count > 1").select("doc_id"), "repeated-ids")
+    once = docs.join(repeated, "doc_id", "left_anti").select(*COLUMNS)
+    again = docs.join(repeated, "doc_id", "left_semi").select(*COLUMNS).dropDuplicates(["doc_id", "text"])
+    copies = jaccard_join.link_documents(docs).where("doc_id != component_id").select("doc_id")
+    return once.unionByName(again).join(copies, "doc_id", "left_anti").select(*COLUMNS)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a benchmark passage; one without an id is told apart by its text."""
     _small_batches(spark)
-    leaks = decontaminate.find_leaks(docs, read_table(spark, base_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    leaks = decontaminate.find_leaks(keyed, read_table(spark, base_dir, "benchmark"), doc_id="_key")
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -164,3 +164,18 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     got = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r["doc_id"] for r in got) == list(range(12))
     assert all(r["lossless"] and r["n_pieces"] for r in got)
+
+
+def test_pipeline_stages_with_missing_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(10)
+    # Invented texts; the last one without an id holds the benchmark item.
+    first, second, third, item = (" ".join(sentence(rng, 40)) for _ in range(4))
+    rows = [(1, first), (1, first), (2, f"{first} end"), (3, second), (None, third), (None, f"{third} {item}")]
+    docs = spark.createDataFrame([(i, text, "en", "made up", len(text)) for i, text in rows], SCHEMA)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, str(tmp_path))
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted(
+        [(1, first), (3, second), (0, third), (0, f"{third} {item}")]
+    )
+    clean = corpus_pipeline.drop_leaks(spark, kept, str(tmp_path))
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in clean.collect()) == sorted([(1, first), (3, second), (0, third)])
