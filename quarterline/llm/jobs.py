@@ -16,6 +16,7 @@ from quarterline.llm import (
     jaccard_join,
     language_id,
     line_dedup,
+    packing,
     passages,
     pieces,
     quality,
@@ -66,6 +67,12 @@ def token_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.select("doc_id", size.alias("n_bytes"), tokens.alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > 512)
 
 
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place of every document's pieces in training sequences of 2048 tokens."""
+    docs = read_table(spark, base_dir, "documents")
+    return packing.pack(packing.token_pieces(docs, _vocabulary("byte_bpe_50k.json")).drop("ids"))
+
+
 def languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language per document; every fourth document is held out from training."""
     docs = read_table(spark, base_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
