@@ -15,6 +15,7 @@ from quarterline.llm import (
     decontaminate,
     jaccard_join,
     language_id,
+    lexical_search,
     line_dedup,
     packing,
     passages,
@@ -93,6 +94,12 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return decontaminate.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
 
 
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by the words they share."""
+    index = lexical_search.build_index(read_table(spark, base_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, base_dir, "benchmark").withColumnRenamed("item_id", "query_id"), 50).withColumnRenamed("query_id", "item_id")
+
+
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document its shingles and the group of near copies it belongs to."""
     return jaccard_join.link_documents(read_table(spark, base_dir, "documents"))

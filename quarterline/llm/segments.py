@@ -62,9 +62,12 @@ class Block:
         """The same texts with A-Z in lower case."""
         return Block(self.first_row, _LOWER[self.data], self.offsets)
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end of every word, and per text the number of words before it."""
-        solid = ~_SPACE[self.data]
+    def words(self, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of every word, and per text the number of words before it.
+
+        ``gaps`` tells for each byte value whether it stands between words.
+        """
+        solid = ~gaps[self.data]
         first, last = np.ones_like(solid), np.ones_like(solid)
         first[1:] = ~solid[:-1]
         last[:-1] = ~solid[1:]
