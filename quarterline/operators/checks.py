@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from quarterline.functions.cells import is_bad_cell
 from quarterline.functions.labels import area_label
-from quarterline.functions.periods import ANNUAL_LABEL, MONTH_NAMES, grid, quarter_id
-from quarterline.operators.derive import lag_exact
+from quarterline.functions.periods import ANNUAL_LABEL, MONTH_NAMES, grid, month_start, quarter_id
+from quarterline.operators.derive import lag_exact, pct_change
 from quarterline.operators.reshape import LAYOUT_PATTERNS
 from quarterline.sources import tables as T
 
@@ -237,3 +237,45 @@ def pull_complete(latest: DataFrame, data: dict[str, DataFrame]) -> DataFrame:
     empty = (named.join(present, ["prefix", "output_file"], "left_anti")
              .select("name", "output_file", F.lit("file").alias("reason")))
     return chunks.unionByName(empty)
+
+
+def growth_dating(growth: DataFrame, level: DataFrame) -> DataFrame:
+    """Per series, how well published yearly growth fits the levels at its own date and a year off.
+
+    ``growth`` and ``level`` have ``area, label2, period`` and their value. A series fits best a
+    year earlier or later when its year pairs were misread.
+    """
+    keys = ["area", "label2"]
+    both = (growth.withColumn("_g", F.lit(1)).join(level.withColumn("_y", F.lit(1)), [*keys, "period"], "full")
+            .withColumn("computed", pct_change("level", 4, keys)))
+    gaps = both.select(*keys, "_g", "_y", *[
+        F.abs(F.col("growth") - other).alias(name)
+        for name, other in (("own", F.col("computed")), ("earlier", lag_exact("computed", 4, keys)),
+                            ("later", lag_exact("computed", -4, keys)))])
+    means = (gaps.groupBy(*keys)
+             .agg(F.count("own").alias("n"), F.avg("own").alias("mean_gap"), F.avg("earlier").alias("earlier_gap"),
+                  F.avg("later").alias("later_gap"), F.count("_g").alias("_g"), F.count("_y").alias("_y"))
+             .where("_g > 0 and _y > 0"))
+    well = [F.coalesce(F.col("mean_gap") < F.col(c), F.lit(True)) for c in ("earlier_gap", "later_gap")]
+    return means.select("area", F.col("label2").alias("industry"), "n", "mean_gap", "earlier_gap", "later_gap",
+                        ((F.col("n") > 0) & well[0] & well[1]).alias("well_dated"))
+
+
+def index_seam(monthly: DataFrame) -> DataFrame:
+    """Per price series of two legs, the change where they meet and the largest one within a leg.
+
+    ``monthly`` is the stitched index: ``area, label2, month_p, value, leg``.
+    """
+    keys = ["area", "label2"]
+    changes = monthly.select(
+        *keys, "month_p", "leg", pct_change("value", 1, keys, "month_p").alias("change"),
+        (F.col("leg") != lag_exact("leg", 1, keys, "month_p")).alias("seam"))
+    size = F.abs("change")
+    at = F.min(F.when(F.col("seam") & F.col("change").isNotNull(), F.struct((-size).alias("s"), "month_p", "change")))
+    series = (changes.groupBy(*keys)
+              .agg(at.alias("at"), F.max(F.when(~F.col("seam"), size)).alias("usual_max"),
+                   (F.min("leg") != F.max("leg")).alias("both"))
+              .where("both"))
+    return series.select("area", F.col("label2").alias("commodity"), month_start("at.month_p").alias("seam_month"),
+                         F.col("at.change").alias("seam_change"), "usual_max",
+                         (F.abs("at.change") > F.col("usual_max")).alias("jumps"))

@@ -62,6 +62,28 @@ def growth_employment_gap(growth: DataFrame, change: DataFrame, lo: int, hi: int
                         (F.col("g") + F.col("change_yoy")).alias("gap"))
 
 
+def jobless_growth_spells(gap: DataFrame) -> DataFrame:
+    """Per area, the unbroken runs of quarters in which output grew while underemployment rose.
+
+    ``gap`` comes from ``growth_employment_gap``. Any other quarter ends a run, also one that is
+    NULL or absent. ``ongoing`` marks the run that reaches the area's last quarter with a gap.
+    """
+    area = Window.partitionBy("area")
+    last = F.max(F.when(F.col("gap").isNotNull(), F.col("period"))).over(area)
+    jobless = gap.withColumn("_last", last).where("gdp_growth_yoy > 0 and underemployment_change_yoy > 0")
+    # Within a run, the quarter and its number among the area's jobless quarters rise together.
+    run = F.col("period") - F.row_number().over(area.orderBy("period"))
+    peak = F.min(F.struct((-F.col("gap")).alias("g"), "period"))["period"]
+    return (jobless.withColumn("_run", run).groupBy("area", "_run", "_last")
+            .agg(F.min("period").alias("first"), F.max("period").alias("last"),
+                 F.count(F.lit(1)).cast("int").alias("quarters"), F.avg("gap").alias("mean_gap"),
+                 peak.alias("peak"))
+            .select("area", quarter_id("first").alias("first_quarter"),
+                    quarter_id("last").alias("last_quarter"), "quarters", "mean_gap",
+                    quarter_id("peak").alias("peak_quarter"),
+                    (F.col("last") == F.col("_last")).alias("ongoing")))
+
+
 def widest_gap_quarters(gap: DataFrame, k: int = 10) -> DataFrame:
     """Per area, the k quarters with the largest unrounded gap (ties: earlier first)."""
     w = Window.partitionBy("area").orderBy(F.desc("gap"), "period")

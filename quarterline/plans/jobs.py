@@ -166,23 +166,34 @@ def growth_employment_gap(spark: SparkSession, base: str) -> DataFrame:
         "area", "quarter_id", "gdp_growth_yoy", "underemployment_change_yoy", "gap")
 
 
-def _lag_features(L: Landed) -> DataFrame:
+LAGS = ("gdp_growth_yoy_lag1", "gdp_growth_yoy_accel_lag1", "inflation_yoy_lag1", "inflation_yoy_accel_lag1")
+
+
+def _lag_features(L: Landed, ahead: int = 0) -> DataFrame:
     """Window rows of every area with g or i, with the inputs' previous-quarter values.
 
+    ``ahead`` adds quarters after the window, whose lags are known before they begin.
+
     The accelerations are derived on the full span; the grid starts one
     quarter before the window so the window's first quarter has its lags.
     """
     acc = _accelerations(L)
     keys = ["area"]
     inputs = ["g", "gdp_growth_yoy_accel", "i", "inflation_yoy_accel"]
-    dense = derive.densify(acc, keys, L.lo - 1, L.hi, value_cols=inputs)
+    dense = derive.densify(acc, keys, L.lo - 1, L.hi + ahead, value_cols=inputs)
     lags = dense.select(
         "area", "period",
         derive.lag_exact("g", 1, keys).alias("gdp_growth_yoy_lag1"),
         derive.lag_exact("gdp_growth_yoy_accel", 1, keys).alias("gdp_growth_yoy_accel_lag1"),
         derive.lag_exact("i", 1, keys).alias("inflation_yoy_lag1"),
         derive.lag_exact("inflation_yoy_accel", 1, keys).alias("inflation_yoy_accel_lag1"))
-    return derive.clip(lags, L.lo, L.hi)
+    return derive.clip(lags, L.lo, L.hi + ahead)
+
+
+def _lags_and_change(L: Landed, ahead: int = 0) -> DataFrame:
+    """Lagged inputs with the underemployment change of the same quarter, within the window."""
+    change = derive.clip(L.underemployment_change, L.lo, L.hi).select("area", "period", "change_qoq")
+    return _lag_features(L, ahead).join(change, ["area", "period"], "left")
 
 
 def lag_features(spark: SparkSession, base: str) -> DataFrame:
@@ -203,6 +214,36 @@ def forecast_underemployment_change(spark: SparkSession, base: str) -> DataFrame
         train, test).select("area", "quarter_id", "predicted", "actual")
 
 
+def input_association(spark: SparkSession, base: str) -> DataFrame:
+    """Whether and how growth and inflation go with the next quarter's underemployment change."""
+    L = Landed(spark, base)
+    surveyed = L.underemployment_change.select("area").distinct()
+    return forecast.association(_lags_and_change(L).join(surveyed, "area", "left_semi"), "change_qoq", LAGS)
+
+
+def forecast_verdict(spark: SparkSession, base: str) -> DataFrame:
+    """Whether growth and inflation anticipate underemployment better than assuming no change."""
+    train, test = (tuple(parse_quarter_id(q) for q in span) for span in (TRAIN_SPAN, TEST_SPAN))
+    return forecast.forecast_scores(_lags_and_change(Landed(spark, base)), "change_qoq", LAGS, train, test)
+
+
+def underemployment_outlook(spark: SparkSession, base: str) -> DataFrame:
+    """Direction of underemployment in the quarter after the window, and whether growth is jobless now.
+
+    The model is fitted per area on the whole window. Survey values after the window are not used.
+    """
+    L = Landed(spark, base)
+    ahead = forecast.linear_forecast(_lags_and_change(L, 1), "change_qoq", LAGS, (L.lo, L.hi), (L.hi + 1, L.hi + 1))
+    rate = L.survey_both.where(F.col("period") == L.hi).select("area", F.col("underemployment_rate").alias("last_rate"))
+    growing, rising = F.col("gdp_growth_yoy") > 0, F.col("underemployment_change_yoy") > 0
+    known = F.col("gdp_growth_yoy").isNotNull() & F.col("underemployment_change_yoy").isNotNull()
+    now = _growth_gap(L).where(F.col("period") == L.hi).select("area", F.when(known, growing & rising).alias("jobless_growth"))
+    change = F.col("predicted")
+    return (ahead.join(rate, "area", "left").join(now, "area", "left")
+            .select("area", "last_rate", change.alias("predicted_change"), (F.col("last_rate") + change).alias("predicted_rate"),
+                    F.when(change > 0, "rising").otherwise("falling").alias("direction"), "jobless_growth"))
+
+
 # -- prices ------------------------------------------------------------------
 
 def cpi_monthly_stitched(spark: SparkSession, base: str) -> DataFrame:
@@ -421,6 +462,15 @@ def check_not_null(spark: SparkSession, base: str) -> DataFrame:
     return checks.not_null(Landed(spark, base).survey_typed, ["area", "sex", "year", "month"])
 
 
+def check_growth_dating(spark: SparkSession, base: str) -> DataFrame:
+    L = Landed(spark, base)
+    return checks.growth_dating(L.gdp_growth, L.gdp_level)
+
+
+def check_index_seam(spark: SparkSession, base: str) -> DataFrame:
+    return checks.index_seam(Landed(spark, base).cpi_monthly)
+
+
 def check_pull_complete(spark: SparkSession, base: str) -> DataFrame:
     L = Landed(spark, base)
     return checks.pull_complete(L.latest_files, {t: L.table(t) for t in T.DATA_TABLES})
@@ -470,6 +520,10 @@ def widest_gap_quarters(spark: SparkSession, base: str) -> DataFrame:
     return questions.widest_gap_quarters(_growth_gap(Landed(spark, base)))
 
 
+def jobless_growth_spells(spark: SparkSession, base: str) -> DataFrame:
+    return questions.jobless_growth_spells(_growth_gap(Landed(spark, base)))
+
+
 def inflation_band_profile(spark: SparkSession, base: str) -> DataFrame:
     L = Landed(spark, base)
     return questions.inflation_band_profile(L.headline_inflation, L.underemployment_change,
