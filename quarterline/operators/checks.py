@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterline.functions.cells import is_bad_cell
@@ -36,6 +36,8 @@ REQUIRED_LAYOUT = {T.GDP_GROWTH: "year_pair", T.GDP_LEVEL: "year_quarter",
 # Accepted survey label values.
 SEX_LABELS = ("Both sexes", "Male", "Female")
 YEAR_RANGE = (1990, 2030)
+# Known published points, checked before clipping: (area, quarter, expected growth, tolerance).
+DEFAULT_CANARIES = (("entire country", "2026Q1", 2.8, 0.05),)
 # Plausibility bounds (inclusive) of the survey rates and headline inflation.
 DEFAULT_BOUNDS = (("underemployment_rate", 5.0, 40.0), ("unemployment_rate", 0.0, 25.0),
                   ("employment_rate", 60.0, 100.0), ("lfpr", 50.0, 80.0),
@@ -165,6 +167,18 @@ def null_pattern(dense: DataFrame, codes_leading: dict[str, int], lo: int) -> Da
             .select("area", "indicator_code", quarter_id("period").alias("quarter_id"), "is_null"))
 
 
+def leading_nulls(dense: DataFrame, codes_leading: dict[str, int], lo: int) -> DataFrame:
+    """Violations of the leading-NULL pattern by the series that have any value on the grid."""
+    cells = dense.select("area", "period", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("indicator_code"), F.col(c).isNull().alias("is_null"), F.lit(n).alias("n"))
+        for c, n in codes_leading.items()])))
+    # A series has one row per quarter of the grid.
+    known = F.min("is_null").over(Window.partitionBy("area", "indicator_code"))
+    return (cells.withColumn("_empty", known)
+            .where(~F.col("_empty") & (F.col("is_null") != (F.col("period") < lo + F.col("n"))))
+            .select("area", "indicator_code", quarter_id("period").alias("quarter_id"), "is_null"))
+
+
 def numeric_cells(current_survey: DataFrame) -> DataFrame:
     """Raw survey measure cells holding text that is neither a marker nor a number."""
     cells = current_survey.select("source_file", "row_no", F.inline(F.array(*[
@@ -191,6 +205,13 @@ def finite_ratios(level: DataFrame, index: DataFrame) -> DataFrame:
             .select("indicator_code", "area", "commodity", quarter_id("period").alias("quarter_id")))
 
 
+def ranged_values(survey_both: DataFrame, headline_inflation: DataFrame) -> DataFrame:
+    """The four survey rates and headline inflation as ``indicator_code, value``."""
+    rates = survey_both.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("indicator_code"), F.col(c).alias("value")) for c in T.SURVEY_RATES])))
+    return rates.unionByName(headline_inflation.select(F.lit("inflation_yoy").alias("indicator_code"), F.col("i").alias("value")))
+
+
 def ranges(spark: SparkSession, values: DataFrame, bounds=DEFAULT_BOUNDS) -> DataFrame:
     """Observed range and out-of-bounds count per indicator, NULLs ignored.
 

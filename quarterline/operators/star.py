@@ -203,17 +203,6 @@ def build_fact(frame: DataFrame, lineage_df: DataFrame, lo: int, hi: int) -> Dat
                     "value", status.alias("value_status"), "source_file", "period"))
 
 
-def pivot_fact(fact: DataFrame) -> DataFrame:
-    """One row per area and quarter, one column per catalogue code.
-
-    A repeated (area, quarter, indicator) raises instead of being aggregated
-    away: ``pivot_fact_checked`` runs the key check first. An indicator
-    absent from the fact is an all-NULL column.
-    """
-    return (fact.groupBy("area", "quarter_id").pivot("indicator_code", list(CODES))
-            .agg(F.first("value")))
-
-
 def build_analysis(frame_with_lags: DataFrame, lo: int, hi: int) -> DataFrame:
     """Analysis table for the window from the full-span frame with lags."""
     p = F.col("period")

@@ -24,8 +24,6 @@ from quarterline.sources import tables as T
 # Chronological split of the forecast evaluation.
 TRAIN_SPAN = ("2005Q2", "2020Q4")
 TEST_SPAN = ("2021Q1", "2025Q4")
-# Known published points checked before clipping: (area, quarter, expected, tolerance).
-DEFAULT_CANARIES = (("entire country", "2026Q1", 2.8, 0.05),)
 # Labels of the default price-index slice.
 DEFAULT_SLICE = ("0 - ALL ITEMS", "01 - FOOD AND NON-ALCOHOLIC BEVERAGES")
 # Default selection: label lists per cube variable; variables not listed keep all values.
@@ -411,7 +409,7 @@ def check_single_series_row(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-def check_canary(spark: SparkSession, base: str, canaries=DEFAULT_CANARIES) -> DataFrame:
+def check_canary(spark: SparkSession, base: str, canaries=checks.DEFAULT_CANARIES) -> DataFrame:
     g = Landed(spark, base).gdp_total_growth
     s = g.select("area", quarter_id("period").alias("quarter_id"), F.col("g").alias("value"))
     return checks.canary(spark, s, canaries)
@@ -451,11 +449,7 @@ def check_finite_ratios(spark: SparkSession, base: str) -> DataFrame:
 
 def check_ranges(spark: SparkSession, base: str) -> DataFrame:
     L = Landed(spark, base)
-    rates = L.survey_both.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("indicator_code"), F.col(c).alias("value")) for c in T.SURVEY_RATES])))
-    infl = L.headline_inflation.select(F.lit("inflation_yoy").alias("indicator_code"),
-                                       F.col("i").alias("value"))
-    return checks.ranges(spark, rates.unionByName(infl))
+    return checks.ranges(spark, checks.ranged_values(L.survey_both, L.headline_inflation))
 
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:

@@ -45,6 +45,12 @@ class Landed:
         self.lo, self.hi = (parse_quarter_id(q) for q in window)
         self._tables: dict[str, DataFrame] = {}
 
+    def restricted(self, areas: DataFrame) -> Landed:
+        """The same folder and pull records, for ``areas`` only."""
+        other = Landed(self.spark, self.base_dir, areas=areas, pull_filter=self.pull_filter)
+        other.lo, other.hi, other._tables = self.lo, self.hi, self._tables
+        return other
+
     @cached_property
     def span(self) -> tuple[int, int]:
         """First and last quarter that any extract can hold a value for.

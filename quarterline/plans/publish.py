@@ -1,38 +1,47 @@
 """The quarterly star schema: build, validate, publish as a versioned run.
 
-``Star`` assembles the published tables from a ``Landed`` folder. ``publish``
-writes them into a fresh run folder, validates the written tables (so the
-data checked is the data published), writes the run report and only then
-commits the run by writing its commit record. Readers resolve the latest
-committed run, so an interrupted or blocked run is never visible and a
-rerun simply produces a new run.
+``Star`` assembles the published tables from a ``Landed`` folder. ``publish`` is the only way to
+make them visible: it writes them into a fresh run folder, runs the publication gate over the
+inputs and the written tables (so the data checked is the data published), writes the run report
+and only then commits the run by writing its commit record. Readers resolve the latest committed
+run, so an interrupted or blocked run is never visible and a rerun simply produces a new run.
 
 Layout under a publication root::
 
-    runs/<run_id>/<table>/       parquet tables of one run
+    runs/<run_id>/<table>/       parquet tables of one run; those keyed by area in buckets
     runs/<run_id>/_report/       run report (section, name, value)
     commits/<run_id>/            one-row commit record, written last
+
+A commit record names, for each bucket of areas, the run that holds it. A run that rebuilds some
+areas writes their buckets only and points to earlier runs for the others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from quarterline.functions.periods import format_quarter_id, quarter_id
-from quarterline.operators import checks, pulls, questions, reconcile, star
-from quarterline.plans.landed import Landed
+from quarterline.operators import checks, derive, pulls, questions, reconcile, star
+from quarterline.plans.landed import BOTH_SEXES, Landed
 from quarterline.sources import tables as T
 
 STAR_TABLES = ("dim_quarter", "dim_indicator", "fact_indicator_quarter", "analysis_quarterly")
-# Checks that must be empty before a run is committed.
-DEFAULT_GATES = ("fact_unique_key", "fact_foreign_key_indicator", "fact_foreign_key_quarter",
-                 "fact_accepted_status", "fact_not_null", "analysis_unique_key",
-                 "reconcile_inflation")
+# Tables keyed by area, written in buckets of areas.
+AREA_TABLES = ("fact_indicator_quarter", "analysis_quarterly")
+BUCKETS = 64
+# Checks of the inputs and derived series, see ``gate_checks``.
+INPUT_CHECKS = ("check_required_columns", "check_annual_present", "check_unique_keys", "check_single_series_row",
+                "check_year_pairs", "check_contiguous", "check_accepted_values", "check_numeric_cells",
+                "check_finite_ratios", "check_pull_complete", "check_canary", "check_ranges",
+                "reconcile_inflation", "check_not_null", "cpi_overlap", "leading_nulls")
+COMMIT = ("run_id string, committed_at timestamp, window_lo string, window_hi string, waived array<string>, "
+          "bucket_runs array<string>")
 
 
 class PublishBlocked(RuntimeError):
@@ -118,6 +127,48 @@ class Star:
                 "analysis_quarterly": self.analysis_output}
 
 
+def gate_checks(star_: Star, canaries=checks.DEFAULT_CANARIES) -> dict[str, DataFrame]:
+    """Everything in the inputs and derived series that stands in the way of publishing, by check.
+
+    A DataFrame holds one row per violation, or their number in its column ``nulls``. Only current
+    files count.
+    """
+    L, spark = star_.L, star_.spark
+    current = {t: L.current(t) for t in T.DATA_TABLES}
+    survey = current[T.SURVEY]
+    growth = L.gdp_total_growth.select("area", quarter_id("period").alias("quarter_id"), F.col("g").alias("value"))
+    repeated = [checks.single_series_row(t, current[t], label) for t, label in T.SERIES_LABEL.items()]
+    nulls = checks.not_null(L.survey_typed, ["area", "sex", "year", "month"])
+    return {
+        "check_required_columns": checks.required_columns(spark, {t: df.columns for t, df in current.items()}),
+        "check_annual_present": checks.annual_present(survey),
+        "check_unique_keys": checks.unique_survey_keys(L.survey_typed),
+        "check_single_series_row": reduce(DataFrame.unionByName, repeated),
+        "check_year_pairs": checks.year_pairs(spark, current[T.GDP_GROWTH].columns),
+        "check_contiguous": checks.contiguous(L.survey_both.select("area", "period"), ["area"], L.lo, L.hi),
+        "check_accepted_values": checks.accepted_values(survey),
+        "check_numeric_cells": checks.numeric_cells(survey),
+        "check_finite_ratios": checks.finite_ratios(L.gdp_total_level, L.cpi_quarter),
+        "check_pull_complete": checks.pull_complete(L.latest_files, current),
+        "check_canary": checks.canary(spark, growth, canaries).where("not passed"),
+        "check_ranges": checks.ranges(spark, checks.ranged_values(L.survey_both, L.headline_inflation)).where("not passed"),
+        "reconcile_inflation": star_.reconciliation.where("not passed"),
+        "check_not_null": nulls,
+        "cpi_overlap": L.cpi_overlaps.select("area", "label2").distinct(),
+        "leading_nulls": checks.leading_nulls(derive.clip(star_.frame, L.lo, L.hi), {c: star.EXPECTED_LEADING_NULLS.get(c, 0) for c in star.CODES}, L.lo),
+    }
+
+
+def gate(checks_by_name: dict[str, DataFrame]) -> DataFrame:
+    """``check, violations, passed``, one row per check; a failing one never hides the others."""
+    def number(df: DataFrame):
+        return F.coalesce(F.sum("nulls"), F.lit(0)) if "nulls" in df.columns else F.count(F.lit(1))
+
+    counts = [df.agg(number(df).alias("violations")).select(F.lit(name).alias("check"), "violations")
+              for name, df in checks_by_name.items()]
+    return reduce(DataFrame.unionByName, counts).withColumn("passed", F.col("violations") == 0)
+
+
 def pivot_fact_checked(fact: DataFrame) -> DataFrame:
     """Pivot the long fact to one column per catalogue code; a repeated key fails the job."""
     value = F.when(F.count(F.lit(1)) > 1,
@@ -127,9 +178,8 @@ def pivot_fact_checked(fact: DataFrame) -> DataFrame:
             .agg(value))
 
 
-def star_checks(spark: SparkSession, tables: dict[str, DataFrame], reconciliation: DataFrame,
-                lo: int, hi: int) -> dict[str, DataFrame]:
-    """Violations of the published tables' keys, domains and foreign keys."""
+def star_checks(spark: SparkSession, tables: dict[str, DataFrame], lo: int, hi: int) -> dict[str, DataFrame]:
+    """Violations of the published tables' keys, domains and foreign keys, and between the tables."""
     fact, analysis = tables["fact_indicator_quarter"], tables["analysis_quarterly"]
     cat = star.catalogue(spark).select("indicator_code")
     quarters = star.dim_quarter(spark, lo, hi).select("quarter_id")
@@ -142,30 +192,27 @@ def star_checks(spark: SparkSession, tables: dict[str, DataFrame], reconciliatio
         "fact_not_null": fact.where(F.col("area").isNull() | F.col("quarter_id").isNull()
                                     | F.col("indicator_code").isNull()),
         "analysis_unique_key": checks.unique_key(analysis, ["area", "quarter_id"]),
-        "reconcile_inflation": reconciliation.where(~F.col("passed")),
+        "analysis_matches_fact": fact_differences(fact, analysis),
     }
 
 
-def count_all(checks_by_name: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of many DataFrames in one job."""
-    parts = [df.select(F.lit(name).alias("check")).groupBy("check").count()
-             for name, df in checks_by_name.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = {r["check"]: r["count"] for r in union.collect()}
-    return {name: int(counts.get(name, 0)) for name in checks_by_name}
+def fact_differences(fact: DataFrame, analysis: DataFrame) -> DataFrame:
+    """Areas and quarters whose indicators differ between the long fact and the analysis table."""
+    wide = fact.groupBy("area", "quarter_id").agg(*[
+        F.max(F.when(F.col("indicator_code") == c, F.col("value"))).alias(c) for c in star.CODES])
+    a = wide.select("area", "quarter_id", F.struct(*star.CODES).alias("a"))
+    b = analysis.select("area", "quarter_id", F.struct(*star.CODES).alias("b"))
+    return a.join(b, ["area", "quarter_id"], "full").where(~F.col("a").eqNullSafe(F.col("b")))
 
 
 def committed_runs(spark: SparkSession, root: str) -> DataFrame:
     """Commit records under a publication root (empty when none)."""
-    schema = "run_id string, committed_at timestamp, window_lo string, window_hi string"
     try:
-        return spark.read.schema(schema).json(f"{root}/commits/*")
-    except Exception as exc:  # no commit folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+        return spark.read.schema(COMMIT).json(f"{root}/commits/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], COMMIT)
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
@@ -174,11 +221,38 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     return row["run_id"] if row else None
 
 
-def read_published(spark: SparkSession, root: str, table: str, run_id: str | None = None) -> DataFrame:
+def bucket_runs(spark: SparkSession, root: str, run_id: str) -> list[str]:
+    """The run that holds each bucket of areas, as a committed run sees them."""
+    return committed_runs(spark, root).where(F.col("run_id") == run_id).first()["bucket_runs"]
+
+
+def read_published(spark: SparkSession, root: str, table: str, run_id: str | None = None,
+                   buckets: list[int] | None = None) -> DataFrame:
+    """A table as a committed run (default: the latest) shows it; ``buckets`` restricts the areas read."""
     run_id = run_id or latest_run(spark, root)
     if run_id is None:
         raise FileNotFoundError(f"no committed run under {root}")
-    return spark.read.parquet(f"{root}/runs/{run_id}/{table}")
+    if table not in AREA_TABLES:
+        return spark.read.parquet(f"{root}/runs/{run_id}/{table}")
+    held: dict[str, list[int]] = {}
+    for bucket, holder in enumerate(bucket_runs(spark, root, run_id)):
+        if buckets is None or bucket in buckets:
+            held.setdefault(holder, []).append(bucket)
+    held = held or {run_id: []}
+    parts = [_read_written(spark, root, holder, table, own) for holder, own in held.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _read_written(spark: SparkSession, root: str, run_id: str, table: str, buckets: list[int] | None = None) -> DataFrame:
+    rows = spark.read.parquet(f"{root}/runs/{run_id}/{table}")
+    if table not in AREA_TABLES:
+        return rows
+    # The bucket is a folder, so others are not read.
+    return (rows if buckets is None else rows.where(F.col("bucket").isin(buckets))).drop("bucket")
+
+
+def area_bucket() -> Column:
+    return F.pmod(F.xxhash64("area"), F.lit(BUCKETS)).cast("int")
 
 
 def write_run(star_: Star, root: str, run_id: str | None = None, only=None,
@@ -192,53 +266,58 @@ def write_run(star_: Star, root: str, run_id: str | None = None, only=None,
     for name, df in (tables or star_.tables()).items():
         if only is not None and name not in only:
             continue
-        writer = df.write.mode("overwrite")
-        if name == "fact_indicator_quarter":
-            writer = writer.partitionBy("indicator_code")
-        writer.parquet(f"{root}/runs/{run_id}/{name}")
+        if name in AREA_TABLES:
+            writer = df.withColumn("bucket", area_bucket()).repartition("bucket").write.partitionBy("bucket")
+        else:
+            writer = df.write
+        writer.mode("errorifexists").parquet(f"{root}/runs/{run_id}/{name}")
     return run_id
 
 
-def commit_run(star_: Star, root: str, run_id: str) -> None:
-    """Make a fully written run visible by writing its commit record, last."""
-    commit = star_.spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc), format_quarter_id(star_.L.lo),
-          format_quarter_id(star_.L.hi))],
-        "run_id string, committed_at timestamp, window_lo string, window_hi string")
-    commit.coalesce(1).write.mode("errorifexists").json(f"{root}/commits/{run_id}")
-
-
-def publish(star_: Star, root: str, gates=DEFAULT_GATES, run_id: str | None = None,
-            raise_blocked: bool = True) -> DataFrame:
+def publish(star_: Star, root: str, waived=(), run_id: str | None = None, raise_blocked: bool = True,
+            tables: dict[str, DataFrame] | None = None, unchanged: dict[int, str] | None = None) -> DataFrame:
     """Write, validate and commit one run; returns its report as a DataFrame.
 
-    The checks run on the tables as written, so the data checked is the
-    data published. When a gating check has violations the report is
-    written without a commit, and ``PublishBlocked`` is raised unless
-    ``raise_blocked`` is false.
+    The gate covers the inputs (``gate_checks``) and the tables as written (``star_checks``). When
+    any check has violations the report is written without a commit, and ``PublishBlocked`` is
+    raised unless ``raise_blocked`` is false. ``waived`` names input checks whose violations are
+    known and accepted for this run; the commit record keeps their names. Checks of the written
+    tables cannot be waived. ``tables`` replaces the tables built by ``star_``; ``unchanged`` maps
+    buckets of areas that they leave out to the earlier runs that hold them.
     """
     spark = star_.spark
-    run_id = write_run(star_, root, run_id)
-    written = {t: spark.read.parquet(f"{root}/runs/{run_id}/{t}") for t in STAR_TABLES}
-    found = star_checks(spark, written, star_.reconciliation, star_.L.lo, star_.L.hi)
-    counts = count_all(found)
-    blocked = [name for name in gates if counts.get(name, 0) > 0]
-    report = run_report(star_, written, counts, run_id, blocked)
-    report.write.mode("overwrite").json(f"{root}/runs/{run_id}/_report")
+    if unknown := set(waived) - set(INPUT_CHECKS):
+        raise ValueError(f"only input checks can be waived, not {', '.join(sorted(unknown))}")
+    run_id = write_run(star_, root, run_id, tables=tables)
+    written = {t: _read_written(spark, root, run_id, t) for t in STAR_TABLES}
+    found = star_checks(spark, written, star_.L.lo, star_.L.hi)
+    if set(waived) != set(INPUT_CHECKS):
+        found |= {name: df for name, df in gate_checks(star_).items() if name not in waived}
+    counts = {r["check"]: r["violations"] for r in gate(found).collect()}
+    blocked = [name for name, violations in counts.items() if violations]
+    report = run_report(star_, written, counts, run_id, blocked, waived)
+    report.write.json(f"{root}/runs/{run_id}/_report")
     if blocked and raise_blocked:
         raise PublishBlocked(f"run {run_id} not committed; failing checks: {', '.join(blocked)}")
     if not blocked:
-        commit_run(star_, root, run_id)
-    return spark.read.schema("section string, name string, value string") \
-        .json(f"{root}/runs/{run_id}/_report")
+        holders = [(unchanged or {}).get(bucket, run_id) for bucket in range(BUCKETS)]
+        commit = (run_id, dt.datetime.now(dt.timezone.utc), format_quarter_id(star_.L.lo), format_quarter_id(star_.L.hi), list(waived), holders)
+        spark.createDataFrame([commit], COMMIT).coalesce(1).write.json(f"{root}/commits/{run_id}")
+    return read_report(spark, root, run_id)
+
+
+def read_report(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """The report of a run, committed or blocked, as ``section, name, value``."""
+    return spark.read.schema("section string, name string, value string").json(f"{root}/runs/{run_id}/_report")
 
 
 def run_report(star_: Star, written: dict[str, DataFrame], counts: dict[str, int], run_id: str,
-               blocked) -> DataFrame:
+               blocked, waived=()) -> DataFrame:
     """The run report as ``section, name, value`` rows (value as text).
 
     Window, input files with their sizes and digests, row counts, NULL
-    counts per indicator, reconciliation diagnostics and check results; all
+    counts per indicator, diagnostics of the reconciliation and of the survey
+    estimator (round month against three-month mean), and check results; all
     aggregates are computed from the written tables in one union.
     """
     spark = star_.spark
@@ -269,33 +348,51 @@ def run_report(star_: Star, written: dict[str, DataFrame], counts: dict[str, int
                  F.col(src).cast("string").alias("value"))
         for name, src in (("areas", "areas"), ("areas_passed", "passed"),
                           ("max_abs_gap", "max_abs_gap"))])))
+    bias = reconcile.estimator_bias(L.survey_typed.where(F.col("sex") == BOTH_SEXES)).agg(
+        F.count(F.lit(1)).alias("areas"), F.sum("n").alias("quarters"), F.sum("higher").alias("quarters_higher"),
+        (F.sum(F.col("n") * F.col("mean_gap")) / F.sum("n")).alias("mean_gap"), F.max("max_abs_gap").alias("max_abs_gap"))
+    diag = diag.unionByName(bias.select(F.inline(F.array(*[
+        F.struct(F.lit("estimator").alias("section"), F.lit(c).alias("name"), F.col(c).cast("string").alias("value"))
+        for c in bias.columns]))))
     check_rows = spark.createDataFrame(
-        [("check", name, "passed" if n == 0 else f"failed:{n}") for name, n in counts.items()],
+        [("check", name, "passed" if n == 0 else f"failed:{n}") for name, n in counts.items()]
+        + [("check", name, "waived") for name in waived],
         "section string, name string, value string")
     return head.unionByName(inputs).unionByName(rows).unionByName(nulls).unionByName(diag) \
         .unionByName(check_rows)
 
 
+def _digests(table: DataFrame, bucket: Column) -> DataFrame:
+    """Order-free digests of a table's rows per bucket."""
+    row = F.xxhash64(*table.columns)
+    return table.groupBy(bucket.alias("bucket")).agg(
+        F.struct(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(20,0)"))).alias("digest"))
+
+
 def check_reproducible(star_: Star, root: str, run_id: str | None = None) -> DataFrame:
     """Rows that differ between a committed run and a rebuild from the same inputs.
 
     ``table_name, side, row`` where side is ``published_only`` or
     ``rebuilt_only`` and ``row`` the row as JSON; the report is excluded.
-    Empty when the rebuild reproduces the run.
+    Empty when the rebuild reproduces the run. Both builds are compared by
+    digests of buckets of keys first; only rows of buckets that differ are
+    shuffled.
     """
     spark = star_.spark
     run_id = run_id or latest_run(spark, root)
-    out = None
+    out = spark.createDataFrame([], "table_name string, side string, row string")
     for name, rebuilt in star_.tables().items():
         published = read_published(spark, root, name, run_id).select(*rebuilt.columns)
-        a = published.exceptAll(rebuilt).select(F.lit(name).alias("table_name"),
-                                               F.lit("published_only").alias("side"),
-                                               F.to_json(F.struct(*rebuilt.columns)).alias("row"))
-        b = rebuilt.exceptAll(published).select(F.lit(name).alias("table_name"),
-                                               F.lit("rebuilt_only").alias("side"),
-                                               F.to_json(F.struct(*rebuilt.columns)).alias("row"))
-        part = a.unionByName(b)
-        out = part if out is None else out.unionByName(part)
+        bucket = F.pmod(F.xxhash64(rebuilt.columns[0]), F.lit(BUCKETS))
+        a, b = _digests(published, bucket), _digests(rebuilt, bucket)
+        both = a.withColumnRenamed("digest", "a").join(b.withColumnRenamed("digest", "b"), "bucket", "full")
+        differing = [r["bucket"] for r in both.where(~F.col("a").eqNullSafe(F.col("b"))).select("bucket").collect()]
+        if not differing:
+            continue
+        sides = {"published_only": published.where(bucket.isin(differing)), "rebuilt_only": rebuilt.where(bucket.isin(differing))}
+        for (side, rows), other in zip(sides.items(), reversed(sides.values()), strict=True):
+            out = out.unionByName(rows.exceptAll(other).select(
+                F.lit(name).alias("table_name"), F.lit(side).alias("side"), F.to_json(F.struct("*")).alias("row")))
     return out
 
 

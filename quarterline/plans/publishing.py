@@ -4,12 +4,12 @@ Each job reads the landed tables under ``base_dir`` and writes into a fresh
 folder under the session's shared work folder (``spark.checkpoint.dir``),
 so concurrent or repeated runs never see each other's files:
 
+- ``publication_gate``: what stands in the way of publishing, check by check.
 - ``publish_indicator_star``: build, validate and commit one run; returns
   the run report.
 - ``publish_run_report``: the report of a run, as ``section, name, value``.
-- ``load_star_schema``: load a committed run's CSV export with declared
-  schemas (dimensions first), check keys, domains and foreign keys, and
-  register the tables as views; returns the constraint results.
+- ``load_star_schema``: load a committed run (dimensions first), check keys,
+  domains and foreign keys, and register the tables as views.
 - ``export_analysis_csv``: CSV export with fixed order and rounding; returns
   the analysis table as written.
 - ``check_reproducible``: rebuild from the same inputs and list differing
@@ -19,10 +19,17 @@ so concurrent or repeated runs never see each other's files:
   uninterrupted run.
 - ``incremental_republish``: rebuild only the areas touched by newer pulls
   and replace their rows in a new committed run.
+
+Raw extracts carry flaws of their source, which the gate counts. The jobs that
+show how publishing behaves waive the checks of the inputs unless told
+otherwise (``waived=()``), and the commit record says so;
+``publish_indicator_star`` waives none.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,45 +37,31 @@ from quarterline.functions.labels import area_label
 from quarterline.functions.periods import utc_day
 from quarterline.operators import checks, pulls, star
 from quarterline.plans.landed import Landed
-from quarterline.plans.publish import (STAR_TABLES, Star, check_reproducible as diff_runs,
-                                       commit_run, export_csv, latest_run, publish,
-                                       read_published, write_run)
+from quarterline.plans.publish import (AREA_TABLES, INPUT_CHECKS, STAR_TABLES, Star, area_bucket, bucket_runs,
+                                       check_reproducible as diff_runs, export_csv, gate, gate_checks,
+                                       latest_run, publish, read_published, read_report, write_run)
 from quarterline.session import fresh_dir
 from quarterline.sources import tables as T
 
-# Declared schemas of the published tables, used when loading CSV exports.
-STAR_SCHEMAS = {
-    "dim_quarter": "quarter_id string, year int, quarter_num int, quarter_start_date date, "
-                   "quarter_end_date date, lfs_round_month string",
-    "dim_indicator": "indicator_code string, indicator_label string, unit string, "
-                     "source_dataset string, source_table_id string, native_frequency string, "
-                     "aggregation_method string, is_model_input boolean",
-    "fact_indicator_quarter": "area string, quarter_id string, indicator_code string, "
-                              "value double, value_status string, source_file string",
-    "analysis_quarterly": ", ".join(
-        ["area string", "quarter_id string", "year int", "quarter_num int",
-         "quarter_start_date date"]
-        + [f"{c} double" for c in (*star.CODES, *star.LAG_COLUMNS, "naive_forecast_change_pp")]),
-}
 # Load order: dimensions before the tables that refer to them.
 LOAD_ORDER = ("dim_quarter", "dim_indicator", "fact_indicator_quarter", "analysis_quarterly")
 
 
-def _published_root(spark: SparkSession, base_dir: str) -> tuple[Star, str, DataFrame]:
-    star_ = Star(Landed(spark, base_dir), materialize=True)
-    root = fresh_dir(spark, "star")
-    report = publish(star_, root, raise_blocked=False)
-    return star_, root, report
+def publication_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every check that publishing depends on, with the number of violations in the way."""
+    return gate(gate_checks(Star(Landed(spark, base_dir), materialize=True)))
 
 
-def publish_indicator_star(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish one validated run of the star schema; the run report."""
-    return _published_root(spark, base_dir)[2]
+def publish_indicator_star(spark: SparkSession, base_dir: str, waived=()) -> DataFrame:
+    """Publish one validated run of the star schema, only if every check passes; the run report."""
+    return publish(Star(Landed(spark, base_dir), materialize=True), fresh_dir(spark, "star"), waived, raise_blocked=False)
 
 
-def publish_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The report of one publish run (committed or blocked)."""
-    return _published_root(spark, base_dir)[2]
+def publish_run_report(spark: SparkSession, base_dir: str, waived=INPUT_CHECKS) -> DataFrame:
+    """Publish a run and read the report that the publication keeps of it."""
+    root = fresh_dir(spark, "star")
+    publish(Star(Landed(spark, base_dir), materialize=True), root, waived)
+    return read_report(spark, root, latest_run(spark, root))
 
 
 def export_analysis_csv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,16 +72,6 @@ def export_analysis_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.option("header", True).csv(paths["analysis_quarterly"])
 
 
-def load_star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read CSV exports with declared schemas; blank measures become NULL."""
-    out = {}
-    for name in LOAD_ORDER:
-        out[name] = (spark.read.schema(STAR_SCHEMAS[name]).option("header", True)
-                     .option("mode", "FAILFAST").option("dateFormat", "yyyy-MM-dd")
-                     .csv(f"{folder}/{name}"))
-    return out
-
-
 def star_constraints(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Key, NOT NULL, domain and foreign-key violations of loaded star tables."""
     dq, di = tables["dim_quarter"], tables["dim_indicator"]
@@ -118,50 +101,43 @@ def star_constraints(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def load_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the star tables from their CSV export, checked, as temporary views.
+def load_star_schema(spark: SparkSession, base_dir: str, waived=INPUT_CHECKS) -> DataFrame:
+    """Publish a run and load its tables, dimensions first, as temporary views.
 
-    Returns ``table_name, constraint_name, rows, violations`` per constraint.
-    The dimension and fact tables are small-keyed joins: the dimensions are
-    bounded by the calendar and the catalogue, so they are broadcast.
+    Returns ``table_name, constraint_name, rows, violations`` per constraint. The views are made
+    only if every constraint holds. The dimensions are bounded by the calendar and the catalogue,
+    so the joins against them broadcast.
     """
-    star_ = Star(Landed(spark, base_dir), materialize=True)
-    folder = fresh_dir(spark, "export")
-    export_csv(star_.tables(), folder)
-    tables = load_star_tables(spark, folder)
-    found = star_constraints(tables)
-    parts = []
-    for name, df in found.items():
-        table, constraint = name.split(".", 1)
-        parts.append(df.agg(F.count(F.lit(1)).alias("violations"))
-                     .select(F.lit(table).alias("table_name"),
-                             F.lit(constraint).alias("constraint_name"), "violations"))
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    sizes = None
-    for name in LOAD_ORDER:
-        part = tables[name].agg(F.count(F.lit(1)).alias("rows")) \
-            .select(F.lit(name).alias("table_name"), "rows")
-        sizes = part if sizes is None else sizes.unionByName(part)
-    result = counts.join(sizes, "table_name").select("table_name", "constraint_name", "rows",
-                                                    "violations")
-    for name in LOAD_ORDER:
-        tables[name].createOrReplaceTempView(name)
+    root = fresh_dir(spark, "star")
+    publish(Star(Landed(spark, base_dir), materialize=True), root, waived)
+    tables = {name: read_published(spark, root, name) for name in LOAD_ORDER}
+    return load_tables(tables)
+
+
+def load_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Check the constraints of star tables and, if all hold, register the tables as views."""
+    counts = [df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("name"), "violations")
+              for name, df in star_constraints(tables).items()]
+    sizes = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+             for name, df in tables.items()]
+    result = (reduce(DataFrame.unionByName, counts)
+              .select(F.split("name", r"\.")[0].alias("table_name"), F.split("name", r"\.")[1].alias("constraint_name"), "violations")
+              .join(reduce(DataFrame.unionByName, sizes), "table_name")
+              .select("table_name", "constraint_name", "rows", "violations").checkpoint(eager=True))
+    if result.where("violations > 0").isEmpty():
+        for name in LOAD_ORDER:
+            tables[name].createOrReplaceTempView(name)
     return result
 
 
-def check_reproducible(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write a run, rebuild from the same inputs, and list rows that differ."""
-    star_ = Star(Landed(spark, base_dir), materialize=True)
+def check_reproducible(spark: SparkSession, base_dir: str, waived=INPUT_CHECKS) -> DataFrame:
+    """Publish a run, rebuild from the same inputs, and list rows that differ."""
     root = fresh_dir(spark, "star")
-    run_id = write_run(star_, root)
-    commit_run(star_, root, run_id)
-    rebuilt = Star(Landed(spark, base_dir), materialize=True)
-    return diff_runs(rebuilt, root, run_id)
+    publish(Star(Landed(spark, base_dir), materialize=True), root, waived)
+    return diff_runs(Star(Landed(spark, base_dir), materialize=True), root)
 
 
-def restart_publish_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
+def restart_publish_after_stop(spark: SparkSession, base_dir: str, waived=INPUT_CHECKS) -> DataFrame:
     """Stop a publish after its dimensions are written, then publish again.
 
     The stopped run never gets a commit record, so readers keep seeing
@@ -172,22 +148,15 @@ def restart_publish_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     star_ = Star(Landed(spark, base_dir), materialize=True)
     root = fresh_dir(spark, "star")
     stopped = write_run(star_, root, only=("dim_quarter", "dim_indicator"))
-    visible_before = latest_run(spark, root)
-    if visible_before is not None:
+    if latest_run(spark, root) is not None:
         raise RuntimeError("an uncommitted run became visible")
-    publish(star_, root, raise_blocked=False, gates=())
+    publish(star_, root, waived)
     visible = latest_run(spark, root)
     diff = diff_runs(Star(Landed(spark, base_dir), materialize=True), root, visible)
     differing = diff.groupBy("table_name").agg(F.count(F.lit(1)).alias("differing"))
-    parts = []
-    for name in STAR_TABLES:
-        parts.append(read_published(spark, root, name, visible)
-                     .agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("table_name"), "rows"))
-    sizes = parts[0]
-    for p in parts[1:]:
-        sizes = sizes.unionByName(p)
-    return (sizes.join(differing, "table_name", "left")
+    sizes = [read_published(spark, root, name, visible).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("table_name"), "rows") for name in STAR_TABLES]
+    return (reduce(DataFrame.unionByName, sizes).join(differing, "table_name", "left")
             .select("table_name", F.lit(visible).alias("visible_run"),
                     F.lit(stopped).alias("stopped_run"), "rows",
                     (F.coalesce("differing", F.lit(0)) == 0).alias("matches")))
@@ -214,29 +183,27 @@ def affected_areas(landed: Landed, files: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def republish_areas(spark: SparkSession, base_dir: str, root: str, previous_run: str,
-                    areas: DataFrame) -> str:
-    """A new committed run: previous rows of other areas plus rebuilt rows of ``areas``.
+def republish_areas(landed: Landed, root: str, areas: DataFrame, waived=()) -> str:
+    """A new committed run in which ``areas`` are rebuilt from ``landed``, and all others stay.
 
-    Only the affected areas' series are rebuilt; dimensions are rebuilt
+    Only the buckets that hold an affected area are written. Their other areas are copied from the
+    previous run; untouched buckets stay where earlier runs wrote them. Dimensions are rebuilt
     whole (they are bounded by the calendar and the catalogue).
     """
-    star_ = Star(Landed(spark, base_dir, areas=areas), materialize=True)
-    rebuilt = star_.tables()
-    merged = {}
-    for name in STAR_TABLES:
-        if name in ("fact_indicator_quarter", "analysis_quarterly"):
-            kept = read_published(spark, root, name, previous_run) \
-                .join(areas, "area", "left_anti")
-            merged[name] = kept.unionByName(rebuilt[name].select(*kept.columns))
-        else:
-            merged[name] = rebuilt[name]
-    run_id = write_run(star_, root, tables=merged)
-    commit_run(star_, root, run_id)
-    return run_id
-
-
-def incremental_republish(spark: SparkSession, base_dir: str) -> DataFrame:
+    spark = landed.spark
+    previous = latest_run(spark, root)
+    touched = [r[0] for r in areas.select(area_bucket()).distinct().collect()]
+    star_ = Star(landed.restricted(areas), materialize=True)
+    tables = star_.tables()
+    for name in AREA_TABLES:
+        kept = read_published(spark, root, name, previous, touched).join(areas, "area", "left_anti")
+        tables[name] = tables[name].unionByName(kept)
+    holders = {b: run for b, run in enumerate(bucket_runs(spark, root, previous)) if b not in touched}
+    publish(star_, root, waived, tables=tables, unchanged=holders)
+    return latest_run(spark, root)
+
+
+def incremental_republish(spark: SparkSession, base_dir: str, waived=INPUT_CHECKS) -> DataFrame:
     """Publish as of the day before the latest pull, then apply the newer pulls.
 
     The first run sees the pull records retrieved before the last UTC day
@@ -249,9 +216,6 @@ def incremental_republish(spark: SparkSession, base_dir: str) -> DataFrame:
     last_day = pulls.landed_records(full.pull_log).agg(F.max("day").alias("d")).first()["d"]
     before = Landed(spark, base_dir, pull_filter=utc_day("retrieved_at_utc") < F.lit(last_day))
     root = fresh_dir(spark, "star")
-    earlier = Star(before, materialize=True)
-    first = write_run(earlier, root)
-    commit_run(earlier, root, first)
-    areas = affected_areas(full, changed_files(before.current_files, full.current_files))
-    run_id = republish_areas(spark, base_dir, root, first, areas)
-    return read_published(spark, root, "analysis_quarterly", run_id)
+    publish(Star(before, materialize=True), root, waived)
+    areas = affected_areas(full, changed_files(before.current_files, full.current_files)).checkpoint(eager=True)
+    return read_published(spark, root, "analysis_quarterly", republish_areas(full, root, areas, waived))

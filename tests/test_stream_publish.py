@@ -56,7 +56,7 @@ def test_publish_restart_and_reproduce(spark, data_root):
     star = P.Star(Landed(spark, base))
     stopped = P.write_run(star, root, only=("dim_quarter", "dim_indicator"))
     assert P.latest_run(spark, root) is None          # a stopped run is never visible
-    report = P.publish(star, root, gates=(), raise_blocked=False)
+    report = P.publish(star, root, waived=P.INPUT_CHECKS)
     status = {r["name"]: r["value"] for r in report.where(F.col("section") == "run").collect()}
     assert status["status"] == "committed"
     visible = P.latest_run(spark, root)
@@ -74,8 +74,10 @@ def test_blocked_publish_commits_nothing(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     root = tempfile.mkdtemp(prefix="star-")
     star = P.Star(Landed(spark, base), tolerance=-1.0)   # no area can pass
-    with pytest.raises(P.PublishBlocked):
-        P.publish(star, root)
+    with pytest.raises(P.PublishBlocked, match="reconcile_inflation"):
+        P.publish(star, root, waived=[c for c in P.INPUT_CHECKS if c != "reconcile_inflation"])
+    with pytest.raises(ValueError, match="fact_unique_key"):
+        P.publish(star, root, waived=["fact_unique_key"])
     assert P.latest_run(spark, root) is None
 
 
