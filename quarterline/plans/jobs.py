@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarterline.functions.labels import area_label, loose_label, norm_label
 from quarterline.functions.periods import month_start, parse_quarter_id, quarter_id
 from quarterline.operators import (checks, cube, derive, forecast, profile, pulls, questions,
-                                   reconcile, reshape, series)
+                                   reconcile, reshape, revisions, series)
 from quarterline.plans.landed import BOTH_SEXES, CPI_HEADLINE, GDP_TOTAL, Landed
 from quarterline.plans.publish import Star
 from quarterline.session import fresh_dir
@@ -53,6 +53,18 @@ def manifest_upsert(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(pulls.MANIFEST_SCHEMA).parquet(f"{root}/v={version}")
 
 
+def pull_revisions(spark: SparkSession, base: str) -> DataFrame:
+    L = Landed(spark, base)
+    return revisions.pull_revisions(L.pull_log, {t: L.table(t) for t in T.DATA_TABLES})
+
+
+def survey_vintages(spark: SparkSession, base: str) -> DataFrame:
+    """Versions of the survey's rates over both deliveries of pull records and rows."""
+    L = Landed(spark, base)
+    records = L.pull_log.unionByName(L.table(T.PULL_LOG_NEXT))
+    return revisions.survey_vintages(records, L.table(T.SURVEY).unionByName(L.table(T.SURVEY_NEXT)))
+
+
 def landing_inventory(spark: SparkSession, base: str) -> DataFrame:
     L = Landed(spark, base)
     return landing.inventory({t: L.table(t) for t in T.DATA_TABLES}, L.pull_log)

@@ -17,6 +17,9 @@ GDP_LEVEL = "gdp_level_wide"
 CPI_CURRENT = "cpi_current_wide"
 CPI_HISTORY = "cpi_history_wide"
 INFLATION = "inflation_wide"
+# A second delivery of pull records, and the survey rows that it landed.
+PULL_LOG_NEXT = "pull_log_next"
+SURVEY_NEXT = "survey_extract_next"
 
 # The six data tables, in the order reports list them.
 DATA_TABLES = (SURVEY, GDP_GROWTH, GDP_LEVEL, CPI_CURRENT, CPI_HISTORY, INFLATION)
