@@ -27,6 +27,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 ORDERED_LAST = 1 << 18
 SCAN_COST = 5
-COUNTED_TOGETHER = 5_000_000
+COUNTED_TOGETHER = 2_000_000
+COMPARED_BYTES = 4 << 20
 SKETCH_LONGS = 8
 
 
@@ -211,6 +213,15 @@ def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
         for batch in batches:
             yield batch.filter(pa.array(bit_filter.may_hold(filter_row.value, batch.column(0).to_numpy())))
 
+    def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs with some MB of text at a time; a longer pair comes alone."""
+        for batch in batches:
+            size = pc.add(pc.binary_length(batch.column("left")), pc.binary_length(batch.column("right")))
+            part = np.cumsum(size.fill_null(0).to_numpy(), dtype=np.int64) // COMPARED_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                yield batch.slice(start, end - start)
+
     def sets(texts: pa.Array) -> list[np.ndarray]:
         found: list[np.ndarray] = []
         for sizes, values in shingle_sets(texts, words):
@@ -218,7 +229,7 @@ def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
         return found
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keep = []
             for a, b in zip(sets(batch.column("left")), sets(batch.column("right")), strict=True):
                 common = len(np.intersect1d(a, b, assume_unique=True))

@@ -5,8 +5,9 @@ key hash, the documents that hold it and notes the largest document id. The keys
 documents go into shards; each shard is a minimal perfect hash whose slot number indexes compact
 arrays of fingerprints, counts and document ids. A second pass probes the arrays with every line.
 
-The arrays take about 25 bytes a key. Up to a stated size they travel to every worker; beyond it
-the marks of the lines to drop come from a shuffle join instead, with the same result.
+The arrays take about 40 bytes a key and travel to every worker. If they exceed a stated size, the
+shards go out in several groups, one after another, and each pass drops the lines that its group
+knows.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 SHARD_KEYS = 50_000
 BROADCAST_BYTES = 128 << 20
-BYTES_PER_KEY = 25
+BYTES_PER_KEY = 40
 
 
 @dataclass
@@ -137,9 +138,8 @@ def frequent_lines(docs: DataFrame, text: str, doc_id: str, min_chars: int, min_
     )
 
 
-def _collect_index(frequent: DataFrame, keys: int) -> LineIndex:
-    """Build every shard on the executors and gather the finished arrays."""
-    count = max(1, -(-keys // SHARD_KEYS))
+def _collect_index(frequent: DataFrame, count: int, part: int, parts: int) -> LineIndex:
+    """Build every ``parts``-th of ``count`` shards on the executors and gather the finished arrays."""
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         lines = shard["line"].to_numpy().view(np.uint64)
@@ -154,6 +154,7 @@ def _collect_index(frequent: DataFrame, keys: int) -> LineIndex:
 
     rows = (
         frequent.withColumn("shard", F.pmod("line", F.lit(count)).cast("int"))
+        .where(F.col("shard") % parts == part)
         .groupBy("shard")
         .applyInPandas(build, "shard int, content binary")
         .collect()
@@ -204,28 +205,6 @@ def _edit_by_index(index: Broadcast[LineIndex], min_chars: int) -> Callable[[Col
     return F.arrow_udf(edit, "text string, n_lines long, n_dropped long")
 
 
-def _marks_by_join(docs: DataFrame, text: str, doc_id: str, min_chars: int, frequent: DataFrame) -> DataFrame:
-    """Per document id, the numbers of the lines to drop, for an index too large to broadcast."""
-
-    def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for block in blocks(batch.column(1)):
-                rows, lines, hashes, prints = _line_keys(block, min_chars)
-                lines = lines - block.lines()[2][rows]
-                columns = [hashes.view(np.int64), prints.view(np.int64), ids[block.first_row + rows], lines]
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["line", "print", "_ids", "at"])
-
-    return (
-        _texts(docs, text, doc_id)
-        .mapInArrow(keys, "line long, print long, _ids long, at long")
-        .join(frequent, ["line", "print"])
-        .where(F.col("_ids") != F.col("largest"))
-        .groupBy("_ids")
-        .agg(F.collect_set("at").alias("_marks"))
-    )
-
-
 def drop_shared_lines(
     docs: DataFrame,
     text: str = "text",
@@ -243,17 +222,15 @@ def drop_shared_lines(
     """
     frequent = stored(frequent_lines(docs, text, doc_id, min_chars, min_documents), "frequent-lines")
     keys = frequent.count()
-    marked = docs.withColumn("_ids", F.col(doc_id).cast("long"))
-    if keys * BYTES_PER_KEY <= broadcast_bytes:
-        index = docs.sparkSession.sparkContext.broadcast(_collect_index(frequent, keys))
-        marked = marked.withColumn("_edited", _edit_by_index(index, min_chars)(F.col(text), F.col("_ids")))
-    else:
-        marked = marked.join(_marks_by_join(docs, text, doc_id, min_chars, frequent), "_ids", "left")
-        lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
-        marks = F.coalesce("_marks", F.array().cast("array<bigint>"))
-        kept = F.filter(lines, lambda _, i: ~F.array_contains(marks, i.cast("long")))
-        columns = [F.array_join(kept, "\n").alias("text"), F.size(lines).cast("long").alias("n_lines")]
-        marked = marked.withColumn("_edited", F.struct(*columns, F.size(marks).cast("long").alias("n_dropped")))
-    return marked.withColumns(
-        {text: F.col("_edited.text"), "n_lines": F.col("_edited.n_lines"), "n_dropped": F.col("_edited.n_dropped")}
-    ).drop("_ids", "_edited", "_marks")
+    shards = max(1, -(-keys // SHARD_KEYS))
+    passes = min(shards, max(1, -(-keys * BYTES_PER_KEY // broadcast_bytes)))
+    for part in range(passes):
+        index = docs.sparkSession.sparkContext.broadcast(_collect_index(frequent, shards, part, passes))
+        edited = docs.withColumn("_edited", _edit_by_index(index, min_chars)(F.col(text), F.col(doc_id).cast("long")))
+        # The first pass counts the lines, each one those that it drops.
+        n_lines, before = (F.col("n_lines"), F.col("n_dropped")) if part else (F.col("_edited.n_lines"), F.lit(0))
+        columns = {text: F.col("_edited.text"), "n_lines": n_lines, "n_dropped": before + F.col("_edited.n_dropped")}
+        docs = edited.withColumns(columns).drop("_edited")
+        # The next group of shards needs the room that this one takes.
+        docs = stored(docs, "edited-texts") if part < passes - 1 else docs
+    return docs

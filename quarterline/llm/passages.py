@@ -119,11 +119,11 @@ def _agreement(values: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare sorted suffixes with the nearest ones of other documents.
 
-    Yields a row per match, with the first word and the end of the matching stretch. The first
-    and the last rows of the partition come too, without a stretch: their neighbours may be next
-    door.
+    Yields a row per match, with the first word and the end of the matching stretch. The first and
+    the last run of one document's rows come too, without a stretch, each with the row beside it:
+    their neighbours may be next door. A run that a batch cuts is held whole for the next batch.
     """
-    held, first = None, None
+    held, started = None, False
     for batch in batches:
         table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
         rows = table.combine_chunks().to_batches()[0] if len(table) else batch
@@ -145,10 +145,10 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = at[mine] - np.where(leftward[mine], more, 0)
             stop = at[mine] + ANCHOR_WORDS + np.where(leftward[mine], 0, more)
             yield _matches(doc[mine], start, stop)
-        if first is None:
-            first = rows.take(pa.array(sorted({0, *new[1:2].tolist()})))
-            yield _edges(first)
-        held = pa.Table.from_batches([rows.take(pa.array(sorted({*(new[-1:] - 1)[new[-1:] > 0].tolist(), len(doc) - 1})))])
+        if not started and len(new) > 1:
+            started = True
+            yield _edges(rows.slice(0, new[1] + 1))
+        held = pa.Table.from_batches([rows.slice(max(new[-1] - 1, 0))])
     if held is not None:
         yield _edges(held.combine_chunks().to_batches()[0])
 
@@ -168,7 +168,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     """Passages of at least ``min_words`` words that also stand in another document.
 
     Returns a row per passage with ``doc_id``, ``start_word`` and ``n_words``; words are split at
-    white space and compared exactly. A passage may be covered by copies in several documents if
+    white space, and compared by 16 bits of a hash beyond the ten that have to match exactly. A passage may be covered by copies in several documents if
     these overlap by ten words. Null and short texts have none. ``doc_id`` is a whole number;
     rows without one are left out, and rows that share one count as one document.
     """
@@ -176,7 +176,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = _suffixes(docs, min_words).repartitionByRange(parts, *ORDER).sortWithinPartitions(*ORDER)
     compared = stored(ranged.mapInArrow(_compare, MATCH), "passage-matches")
-    # At most four rows a partition: few enough to sort in one task.
+    # Two runs a partition, mostly of one row each: few enough to sort in one task.
     edges = compared.where("start IS NULL").select(*ORDER).distinct()
     across = edges.repartition(1).sortWithinPartitions(*ORDER).mapInArrow(_compare, MATCH)
     matches = compared.union(across).where("start IS NOT NULL").select("doc", "start", "stop").distinct()

@@ -104,8 +104,10 @@ def plain_lines(texts, min_chars=40, min_documents=5):
     return kept
 
 
-@pytest.mark.parametrize("broadcast_bytes", [line_dedup.BROADCAST_BYTES, -1])
-def test_shared_lines_match_brute_force(spark, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [line_dedup.BROADCAST_BYTES, 80])
+def test_shared_lines_match_brute_force(spark, broadcast_bytes, monkeypatch):
+    # Few lines a shard, so that a small index makes several passes.
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 2)
     rng = random.Random(6)
     pool = [" ".join(sentence(rng, size)) for size in (3, 7, 8, 9, 12, 30)] + ["é" * 39, "é" * 40, ""]
     texts = [None, "", "\n", "\n\n"]
@@ -117,6 +119,17 @@ def test_shared_lines_match_brute_force(spark, broadcast_bytes):
     assert {r["doc_id"]: (r["text"], r["n_lines"], r["n_dropped"]) for r in got} == plain_lines(texts)
 
 
+def test_several_passes_keep_each_text_under_a_repeated_id(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 1)
+    # Invented lines; two of them stand in six documents, two texts share an id.
+    shared = ["a line that many documents of this test share", "another line that many documents of it share"]
+    rows = [(i, f"own {i}\n{shared[0]}\n{shared[1]}") for i in range(5)] + [(3, f"{shared[1]}\nother text"), (9, "\n".join(shared))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for size in (1, line_dedup.BROADCAST_BYTES):
+        got = sorted((r["doc_id"], r["text"], r["n_dropped"]) for r in line_dedup.drop_shared_lines(docs, broadcast_bytes=size).collect())
+        assert got == sorted([(i, f"own {i}", 2) for i in range(5)] + [(3, "other text", 1), (9, "\n".join(shared), 0)])
+
+
 def test_benchmark_passages_are_found_with_substitutions(spark):
     rng = random.Random(7)
     items = [" ".join(sentence(rng, size)) for size in (15, 30, 60)] + [None, "", "too short"]
@@ -136,20 +149,25 @@ def test_benchmark_passages_are_found_with_substitutions(spark):
     assert decontaminate.find_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("batch", [10_000, 3])
+def test_repeated_passages_match_brute_force(spark, batch):
     rng = random.Random(8)
     shared = [sentence(rng, size) for size in (49, 50, 51, 75, 160)]
     texts = [None, "", "short"]
     for i in range(40):
         texts.append(" ".join(sentence(rng, rng.randint(0, 90)) + shared[i % 5] + sentence(rng, rng.randint(0, 90))))
-    texts += [texts[-1], " ".join(shared[3] * 2)]
+    texts += [texts[-1], " ".join(shared[3] * 2), " ".join(sentence(rng, 5) + (shared[4] + ["between"]) * 6)]
     words = [(text or "").split() for text in texts]
     holders = {}
     for i, own in enumerate(words):
         for j in range(len(own) - 49):
             holders.setdefault(tuple(own[j : j + 50]), set()).add(i)
     covered = {(i, j + k) for i, own in enumerate(words) for j in range(len(own) - 49) if len(holders[tuple(own[j : j + 50])]) > 1 for k in range(50)}
-    got = passages.repeated_passages(frame(spark, texts)).collect()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    try:
+        got = passages.repeated_passages(frame(spark, texts)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert {(r["doc_id"], r["start_word"] + k) for r in got for k in range(r["n_words"])} == covered
 
 
@@ -179,3 +197,16 @@ def test_pipeline_stages_with_missing_and_repeated_ids(spark, tmp_path):
     )
     clean = corpus_pipeline.drop_leaks(spark, kept, str(tmp_path))
     assert sorted((r["doc_id"] or 0, r["text"]) for r in clean.collect()) == sorted([(1, first), (3, second), (0, third)])
+
+
+def test_pipeline_keeps_clean_texts_under_a_repeated_id(spark, tmp_path):
+    rng = random.Random(11)
+    # Invented texts: a clean one shares its id with a near copy, another with a text that holds the item.
+    first, second, third, item = (" ".join(sentence(rng, 40)) for _ in range(4))
+    rows = [(1, first), (2, f"{first} end"), (2, second), (3, third), (3, f"{third[::-1]} {item}")]
+    docs = spark.createDataFrame([(i, text, "en", "made up", len(text)) for i, text in rows], SCHEMA)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, str(tmp_path))
+    assert {r["text"] for r in kept.collect()} == {first, *(text for _, text in rows[2:])}
+    clean = corpus_pipeline.drop_leaks(spark, kept, str(tmp_path))
+    assert {r["text"] for r in clean.collect()} == {first, second, third}
