@@ -2,12 +2,14 @@
 
 ``run(spark, base_dir)`` takes the ``documents`` table under ``base_dir`` through all stages. Each
 stage gets what its predecessor kept, written as Parquet and read again, so a lost executor never
-costs more than the stage at hand.
+costs more than the stage at hand. Columns other than those of ``documents`` are left out; an empty
+table stays empty.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,58 +19,90 @@ from quarterline.llm.storage import stored
 from quarterline.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+# Keys from here on stand for texts that their id does not tell apart.
+OTHER_KEYS = 1 << 62
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-BATCH_ROWS = 2000
 
+def _small_batches(stage: Stage) -> Stage:
+    """Run and write a stage with a few MB of text a batch for Python workers, whatever texts hold."""
 
-def _small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python workers in smaller batches than usual, since whole texts are large."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+        usual = spark.conf.get(BATCH_SIZE, None)
+        spark.conf.set(BATCH_SIZE, str(BATCH_BYTES))
+        try:
+            return stored(stage(spark, docs, base_dir), stage.__name__.replace("_", "-"))
+        finally:
+            spark.conf.unset(BATCH_SIZE) if usual is None else spark.conf.set(BATCH_SIZE, usual)
 
+    return run_stage
 
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, one number per id and text, and ``_again``, whether the id stands in several rows.
+
+    The key is the id, except for further texts under one id and for rows without one.
+    """
+    text = F.xxhash64("text")
+    ids = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.min(text).alias("_first"))
+    repeated = stored(ids.where("n > 1").select("doc_id", "_first"), "repeated-ids")
+    made = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(OTHER_KEYS - 1)) + F.lit(OTHER_KEYS)
+    if repeated.isEmpty():
+        return docs.withColumns({"_key": F.coalesce(F.col("doc_id").cast("long"), made), "_again": F.lit(False)})
+    marked = docs.join(repeated, "doc_id", "left")
+    own = F.col("doc_id").isNotNull() & F.coalesce(F.col("_first") == text, F.lit(True))
+    key = F.when(own, F.col("doc_id").cast("long")).otherwise(made)
+    return marked.withColumns({"_key": key, "_again": F.col("_first").isNotNull()}).drop("_first")
+
+
+@_small_batches
 def keep_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    _small_batches(spark)
     return jobs.quality_scores(docs).where("kept").select(*COLUMNS)
 
 
+@_small_batches
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut lines that many documents share; a document left without any word goes."""
-    _small_batches(spark)
     kept = line_dedup.drop_shared_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*COLUMNS)
 
 
+@_small_batches
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near copies.
 
-    Rows that repeat both id and text count as one. Documents without an id all stay.
+    Rows that repeat both id and text count as one. Different texts under one id are documents of
+    their own; of two near copies, such a further text is the one to go. Documents without an id
+    all stay.
     """
-    _small_batches(spark)
-    ids = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
-    repeated = stored(ids.where("count > 1").select("doc_id"), "repeated-ids")
-    once = docs.join(repeated, "doc_id", "left_anti").select(*COLUMNS)
-    again = docs.join(repeated, "doc_id", "left_semi").select(*COLUMNS).dropDuplicates(["doc_id", "text"])
-    copies = jaccard_join.link_documents(docs).where("doc_id != component_id").select("doc_id")
-    return once.unionByName(again).join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    keyed = _keyed(docs)
+    numbered = keyed.where(F.col("doc_id").isNotNull())
+    copies = jaccard_join.link_documents(numbered, doc_id="_key").where("doc_id != component_id").select(F.col("doc_id").alias("_key"))
+    kept = keyed.join(copies, "_key", "left_anti")
+    once = kept.where("not _again").select(*COLUMNS)
+    return once.unionByName(kept.where("_again").select(*COLUMNS).dropDuplicates(["doc_id", "text"]))
 
 
+@_small_batches
 def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage; one without an id is told apart by its text."""
-    _small_batches(spark)
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    """Drop documents that hold a benchmark passage; others under the same id stay."""
+    keyed = _keyed(docs)
     leaks = decontaminate.find_leaks(keyed, read_table(spark, base_dir, "benchmark"), doc_id="_key")
     return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*COLUMNS)
 
 
+@_small_batches
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pieces of every remaining document."""
-    _small_batches(spark)
     return jobs.encode_texts(docs)
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality rules", keep_quality),
     ("line deduplication", drop_shared_lines),
     ("near-duplicate join", keep_one_copy),
@@ -80,6 +114,6 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """All stages over the documents under ``base_dir``."""
     docs = read_table(spark, base_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, base_dir), name.replace(" ", "-"))
+    for _, stage in STAGES:
+        docs = stage(spark, docs, base_dir)
     return docs
