@@ -9,7 +9,6 @@ table stays empty.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,19 +26,13 @@ OTHER_KEYS = 1 << 62
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def _small_batches(stage: Stage) -> Stage:
-    """Run and write a stage with a few MB of text a batch for Python workers, whatever texts hold."""
+def _small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers a few MB at a time, whatever the texts hold.
 
-    @wraps(stage)
-    def run_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-        usual = spark.conf.get(BATCH_SIZE, None)
-        spark.conf.set(BATCH_SIZE, str(BATCH_BYTES))
-        try:
-            return stored(stage(spark, docs, base_dir), stage.__name__.replace("_", "-"))
-        finally:
-            spark.conf.unset(BATCH_SIZE) if usual is None else spark.conf.set(BATCH_SIZE, usual)
-
-    return run_stage
+    Spark reads the setting when a stage's result is used, so it outlasts the stage; ``run`` sets
+    it back at the end.
+    """
+    spark.conf.set(BATCH_SIZE, str(BATCH_BYTES))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -59,20 +52,19 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return marked.withColumns({"_key": key, "_again": F.col("_first").isNotNull()}).drop("_first")
 
 
-@_small_batches
 def keep_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
+    _small_batches(spark)
     return jobs.quality_scores(docs).where("kept").select(*COLUMNS)
 
 
-@_small_batches
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut lines that many documents share; a document left without any word goes."""
+    _small_batches(spark)
     kept = line_dedup.drop_shared_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*COLUMNS)
 
 
-@_small_batches
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near copies.
 
@@ -80,6 +72,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     their own; of two near copies, such a further text is the one to go. Documents without an id
     all stay.
     """
+    _small_batches(spark)
     keyed = _keyed(docs)
     numbered = keyed.where(F.col("doc_id").isNotNull())
     copies = jaccard_join.link_documents(numbered, doc_id="_key").where("doc_id != component_id").select(F.col("doc_id").alias("_key"))
@@ -88,17 +81,17 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     return once.unionByName(kept.where("_again").select(*COLUMNS).dropDuplicates(["doc_id", "text"]))
 
 
-@_small_batches
 def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage; others under the same id stay."""
+    _small_batches(spark)
     keyed = _keyed(docs)
     leaks = decontaminate.find_leaks(keyed, read_table(spark, base_dir, "benchmark"), doc_id="_key")
     return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*COLUMNS)
 
 
-@_small_batches
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pieces of every remaining document."""
+    _small_batches(spark)
     return jobs.encode_texts(docs)
 
 
@@ -114,6 +107,10 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """All stages over the documents under ``base_dir``."""
     docs = read_table(spark, base_dir, "documents")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, base_dir)
+    usual = spark.conf.get(BATCH_SIZE)
+    try:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, base_dir), name.replace(" ", "-"))
+    finally:
+        spark.conf.set(BATCH_SIZE, usual)
     return docs
