@@ -9,6 +9,7 @@ return; everything else belongs to words. A null text counts as an empty one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -97,6 +98,13 @@ class Block:
         return mix(spread + (ends - starts).astype(np.uint64))
 
 
+def release_memory() -> None:
+    """Give free memory back to the system: Spark keeps its Python workers, and they keep theirs."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a text column into blocks of at most ``limit`` bytes; a longer text comes alone."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -112,6 +120,7 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         own = offsets[row : after + 1]
         yield Block(row, data[own[0] : own[-1]], own - own[0])
         row = after
+    release_memory()
 
 
 def windows(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
