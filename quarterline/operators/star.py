@@ -10,11 +10,11 @@ Tables, all keyed by ``area`` in addition to the reference layout:
   indicators in catalogue order, previous-quarter lags of the model inputs
   (taken on the full span) and the zero no-change forecast.
 
-The indicator frame is assembled with a single shuffle on ``area``: every
-base observation of an area is gathered into one map (at most one entry per
-indicator and calendar quarter, so its size is bounded by the calendar, not
-by the data) and the dense span is generated from it; the window
-derivations then run on the same partitioning without another exchange.
+The indicator frame is assembled with a single shuffle on ``area``: the
+observations of a quarter are merged into one row, missing quarters are
+filled in and the window derivations run, all on the same partitioning. An
+area has at most one observation per indicator and quarter, so the calendar
+bounds its size, not the data.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.functions.labels import area_label
-from quarterline.functions.periods import (grid, period_quarter, period_year, quarter_end,
+from quarterline.functions.periods import (period_quarter, period_year, quarter_end,
                                            quarter_id, quarter_start, round_month_name)
 from quarterline.operators import derive
 
@@ -112,32 +112,46 @@ def dim_quarter(spark: SparkSession, lo: int, hi: int) -> DataFrame:
                     round_month_name(p).alias("lfs_round_month")))
 
 
+def fill_quarters(observed: DataFrame, values, lo: int, hi: int) -> DataFrame:
+    """One row per area and quarter of ``lo .. hi``; quarters without a row hold NULLs.
+
+    ``observed`` is unique on ``(area, period)`` with periods inside the span.
+    Each row also makes the empty quarters up to the area's next row, and the
+    first one those before it, so the grid needs no join and no shuffle beyond
+    the one on ``area``.
+    """
+    area = derive.series_window(["area"])
+    spread = observed.select(
+        "*", F.when(F.lag("period").over(area).isNull(), lo).otherwise(F.col("period")).alias("_from"),
+        (F.lead("period", 1, hi + 1).over(area) - 1).alias("_to"))
+    own = F.col("_quarter") == F.col("period")
+    return (spread.select("area", "period", *values, F.explode(F.sequence("_from", "_to")).alias("_quarter"))
+            .select("area", F.col("_quarter").alias("period"), *[F.when(own, F.col(v)).alias(v) for v in values]))
+
+
 def indicator_frame(survey_both: DataFrame, gdp_growth: DataFrame, gdp_level: DataFrame,
                     cpi_headline: DataFrame, span_lo: int, span_hi: int) -> DataFrame:
     """The fourteen indicators per area on the dense full span.
 
     Inputs are unique on ``(area, period)``: ``survey_both`` carries the four
     rates, ``gdp_growth`` column ``g``, ``gdp_level`` column ``y`` and
-    ``cpi_headline`` column ``c``. Areas are those with any input row. A
-    repeated (area, period, indicator) is an error (duplicate map key).
+    ``cpi_headline`` column ``c``. Areas are those with any input row, also
+    one outside the span, whose values are left out.
     """
-    def entries(df, pairs):
-        return df.select("area", F.explode(F.array(*[
-            F.struct(F.struct(F.col("period").alias("p"), F.lit(code).alias("k")).alias("key"),
-                     F.col(src).cast("double").alias("v"))
-            for src, code in pairs])).alias("e"))
-
-    obs = (entries(survey_both, [(c, c) for c in BASE_COLUMNS[:4]])
-           .unionByName(entries(gdp_growth, [("g", "gdp_growth_yoy")]))
-           .unionByName(entries(gdp_level, [("y", "gdp_level")]))
-           .unionByName(entries(cpi_headline, [("c", "cpi_index")])))
-    per_area = obs.groupBy("area").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("e.key"), F.col("e.v")))).alias("obs"))
-    dense = per_area.select("area", F.explode(grid(span_lo, span_hi)).alias("period"), "obs")
-    values = [F.try_element_at("obs", F.struct(F.col("period").alias("p"),
-                                                F.lit(code).alias("k"))).alias(code)
-              for code in BASE_COLUMNS]
-    base = dense.select("area", "period", *values)
+    inside = F.col("period").between(span_lo, span_hi)
+
+    def observations(df, columns):
+        return df.select("area", F.when(inside, F.col("period")).otherwise(span_lo).alias("period"),
+                         *[(F.when(inside, F.col(columns[code])) if code in columns else F.lit(None))
+                           .cast("double").alias(code) for code in BASE_COLUMNS])
+
+    observed = (observations(survey_both, {c: c for c in BASE_COLUMNS[:4]})
+                .unionByName(observations(gdp_growth, {"gdp_growth_yoy": "g"}))
+                .unionByName(observations(gdp_level, {"gdp_level": "y"}))
+                .unionByName(observations(cpi_headline, {"cpi_index": "c"})))
+    merged = (observed.repartition("area").groupBy("area", "period")
+              .agg(*[F.max(c).alias(c) for c in BASE_COLUMNS]))
+    base = fill_quarters(merged, BASE_COLUMNS, span_lo, span_hi)
     keys = ["area"]
     u, g = "underemployment_rate", "gdp_growth_yoy"
     infl = derive.pct_change("cpi_index", 4, keys)
