@@ -78,12 +78,12 @@ class RoleModel:
         return path[::-1]
 
 
-def _lines(text: str) -> list[tuple[str, bool]]:
-    """Lines with content, and whether a blank line stands before each."""
+def _lines(text: str) -> list[tuple[int, str, bool]]:
+    """Number and text of each line with content, and whether a blank line stands before it."""
     found, blank = [], False
-    for line in text.split("\n"):
+    for number, line in enumerate(text.split("\n")):
         if line.strip():
-            found.append((line, blank))
+            found.append((number, line, blank))
         blank = not line.strip()
     return found
 
@@ -104,7 +104,7 @@ def fit_roles(turns: DataFrame) -> RoleModel:
             for turn in transcript.as_py() or []:
                 if turn["role"] not in ROLES or turn["text"] is None:
                     continue
-                for i, (line, blank) in enumerate(_lines(turn["text"])):
+                for i, (_, line, blank) in enumerate(_lines(turn["text"])):
                     state = ROLES.index(turn["role"]) * 2 + (i > 0)
                     events += [(last + 1) * STATES + state, (STATES + 1) * STATES + state * SIGHTS + sight(line, blank)]
                     last = state
@@ -127,19 +127,24 @@ def fit_roles(turns: DataFrame) -> RoleModel:
 
 
 def _turns(text: str, model: RoleModel) -> list[dict[str, str]]:
-    """Turns of one transcript, without speaker marks."""
-    lines = _lines(text)
-    found: list[tuple[str, list[str]]] = []
-    for (line, _), state in zip(lines, model.states([sight(*x) for x in lines]), strict=True):
-        if state % 2 == 0 or not found:
-            found.append((ROLES[state // 2], [line[speaker_mark(line)[1] :].strip()]))
-        else:
-            found[-1][1].append(line.strip())
-    return [{"role": role, "text": "\n".join(x for x in own if x)} for role, own in found]
+    """Turns of one transcript, without speaker marks and without blank lines around them."""
+    lines, every = _lines(text), text.split("\n")
+    states = model.states([sight(line, blank) for _, line, blank in lines])
+    opened = [(number, state // 2) for (number, _, _), state in zip(lines, states, strict=True) if state % 2 == 0]
+    ends = [number for number, _ in opened[1:]] + [len(every)]
+    found = []
+    for (number, role), end in zip(opened, ends, strict=False):
+        own = [every[number][speaker_mark(every[number])[1] :], *every[number + 1 : end]]
+        filled = [i for i, line in enumerate(own) if line.strip()] or [0]
+        found.append({"role": ROLES[role], "text": "\n".join(own[filled[0] : filled[-1] + 1]).rstrip()})
+    return found
 
 
 def parse_transcripts(text: Column, model: RoleModel) -> Column:
-    """Turns of each transcript as structs of ``role`` and ``text``; none for null or blank."""
+    """Turns of each transcript as structs of ``role`` and ``text``; none for null or blank.
+
+    A turn keeps its lines as they are, with indentation and the blank lines between them.
+    """
 
     def parse(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
@@ -150,10 +155,26 @@ def parse_transcripts(text: Column, model: RoleModel) -> Column:
 
 
 def render_turns(turns: Column, roles: Iterable[str] = ROLES) -> Column:
-    """One text per chat: every turn between a role tag and an end tag."""
+    """One text per chat: every turn between a role tag and an end tag.
+
+    Where a turn itself holds ``<|``, a backslash goes between the two signs, one more if some
+    stand there already. So no turn can end early, and ``read_turns`` gets all of them back.
+    """
     known = [F.lit(role) for role in roles]
-    tagged = F.transform(
-        F.filter(turns, lambda turn: turn["role"].isin(*known)),
-        lambda turn: F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"), turn["text"], F.lit("\n<|end|>\n")),
-    )
-    return F.array_join(tagged, "")
+
+    def tagged(turn: Column) -> Column:
+        text = F.regexp_replace(turn["text"], r"<(\\*)\|", r"<$1\\|")
+        return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"), text, F.lit("\n<|end|>\n"))
+
+    return F.array_join(F.transform(F.filter(turns, lambda turn: turn["role"].isin(*known)), tagged), "")
+
+
+def read_turns(chat: Column) -> Column:
+    """Turns of a chat that ``render_turns`` wrote."""
+
+    def turn(tagged: Column) -> Column:
+        role = F.substring_index(F.substr(tagged, F.lit(3)), "|>", 1)
+        text = F.substr(tagged, F.length(role) + 6)
+        return F.struct(role.alias("role"), F.regexp_replace(text, r"<(\\*)\\\|", "<$1|").alias("text"))
+
+    return F.transform(F.filter(F.split(chat, r"\n<\|end\|>\n"), lambda part: part != ""), turn)

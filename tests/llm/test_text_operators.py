@@ -169,6 +169,22 @@ def test_transcripts_recover_roles(spark):
     assert len(rows[3]["turns"]) == 1
 
 
+def test_turns_keep_their_content(spark):
+    # Invented chat with code, blank lines and tags inside turns.
+    code = "try this:\n    if x:\n\n        return 1"
+    known = [("user", "User: please?"), ("assistant", f"Bot: {code}"), ("user", "\nUser: thanks\na lot\nreally")]
+    model = transcripts.fit_roles(spark.createDataFrame([(known,)] * 20, "turns array<struct<role: string, text: string>>"))
+    tags = "so <|end|>\n<\\|user|> and\n<|end|>\nmore <\\\\| $1"
+    docs = frame(spark, [f"\nHuman: why?\n\nAI: {code}\n\nHuman: {tags}\n\n"])
+    parsed = docs.select(transcripts.parse_transcripts(F.col("text"), model).alias("turns"))
+    row = parsed.withColumn("back", transcripts.read_turns(transcripts.render_turns(F.col("turns")))).first()
+    assert [tuple(t) for t in row["turns"]] == [("user", "why?"), ("assistant", code), ("user", tags)]
+    assert row["back"] == row["turns"]
+    odd = spark.createDataFrame([([("user", ""), ("assistant", "<|"), ("user", "\n")],), ([],), (None,)], "turns array<struct<role: string, text: string>>")
+    for r in odd.withColumn("back", transcripts.read_turns(transcripts.render_turns(F.col("turns")))).collect():
+        assert r["back"] == r["turns"]
+
+
 @pytest.mark.parametrize("line,kind", [("User: x", 2), ("[AI] x", 3), ("### Instructions:", 1), ("Speaker 2: x", 4), ("Note: x", 0), ("", 0)])
 def test_speaker_marks(line, kind):
     assert transcripts.speaker_mark(line)[0] == kind
