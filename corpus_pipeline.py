@@ -22,6 +22,7 @@ BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 # Keys from here on stand for texts that their id does not tell apart.
 OTHER_KEYS = 1 << 62
+PASSAGE_WORDS = 5
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -82,10 +83,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage; others under the same id stay."""
+    """Drop documents that hold a benchmark passage; others under the same id stay.
+
+    A benchmark item of fewer than ``PASSAGE_WORDS`` words says nothing about a document.
+    """
     _small_batches(spark)
     keyed = _keyed(docs)
-    leaks = decontaminate.find_leaks(keyed, read_table(spark, base_dir, "benchmark"), doc_id="_key")
+    leaks = decontaminate.find_leaks(keyed, read_table(spark, base_dir, "benchmark"), doc_id="_key").where(F.col("n_words") >= PASSAGE_WORDS)
     return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*COLUMNS)
 
 

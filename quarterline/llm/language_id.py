@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 DIMENSIONS = 1024
-LETTERS = 64
+LETTERS = 128
 BLOCK_CHARS = 1 << 19
+GRAMS_AT_ONCE = 4096
 
 _VECTORS = np.random.default_rng(3).integers(0, 2, (LETTERS, DIMENSIONS), dtype=np.int8) * 2 - 1
 _slots: list[np.ndarray] = []
@@ -36,7 +37,7 @@ def _slot_table() -> np.ndarray:
     return _slots[0]
 
 
-def bundles(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def bundles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Bundle each text's letter trigrams; anything between words counts as one blank.
 
     Returns a matrix with one vector per text, and whether each text has a letter.
@@ -52,11 +53,23 @@ def bundles(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     grams = ((flat[:-2] * LETTERS + flat[1:-1]) * LETTERS + flat[2:])[whole]
     index = np.bincount(grams, minlength=LETTERS**3) > 0
     seen = np.flatnonzero(index)
-    place = np.cumsum(index) - 1
-    counts = np.bincount(rows[2:][whole] * len(seen) + place[grams], minlength=len(slots) * len(seen))
-    bound = _VECTORS[seen // LETTERS**2] * np.roll(_VECTORS, 1, axis=1)[seen // LETTERS % LETTERS]
-    bound = bound * np.roll(_VECTORS, 2, axis=1)[seen % LETTERS]
-    return counts.reshape(len(slots), -1).astype(np.float32) @ bound.astype(np.float32), has_letter
+    if len(seen) > 4 * GRAMS_AT_ONCE and len(texts) > 50:
+        # Scripts with many letters: fewer texts at once have fewer trigrams that most of them lack.
+        halves = bundles(texts[: len(texts) // 2]), bundles(texts[len(texts) // 2 :])
+        return np.concatenate([halves[0][0], halves[1][0]]), np.concatenate([halves[0][1], halves[1][1]])
+    place, rows = (np.cumsum(index) - 1)[grams], rows[2:][whole]
+    order = np.argsort(place // GRAMS_AT_ONCE, kind="stable")
+    place, rows = place[order], rows[order]
+    total = np.zeros((len(slots), DIMENSIONS), np.float32)
+    # A slice of the trigrams at a time, so that the counts of long texts fit in memory.
+    for first in range(0, len(seen), GRAMS_AT_ONCE):
+        some = seen[first : first + GRAMS_AT_ONCE]
+        start, stop = np.searchsorted(place // GRAMS_AT_ONCE, [first // GRAMS_AT_ONCE, first // GRAMS_AT_ONCE + 1])
+        counts = np.bincount(rows[start:stop] * len(some) + place[start:stop] - first, minlength=len(slots) * len(some))
+        bound = _VECTORS[some // LETTERS**2] * np.roll(_VECTORS, 1, axis=1)[some // LETTERS % LETTERS]
+        bound = bound * np.roll(_VECTORS, 2, axis=1)[some % LETTERS]
+        total += counts.reshape(len(slots), -1).astype(np.float32) @ bound.astype(np.float32)
+    return total, has_letter
 
 
 def _pieces(texts: pa.Array) -> Iterator[list[str | None]]:

@@ -133,7 +133,7 @@ def test_several_passes_keep_each_text_under_a_repeated_id(spark, monkeypatch):
 def test_benchmark_passages_are_found_with_substitutions(spark):
     rng = random.Random(7)
     items = [" ".join(sentence(rng, size)) for size in (15, 30, 60)] + [None, "", "too short"]
-    texts, expected = [None, "", "too short"], set()
+    texts, expected = [None, "", "too short"], {(2, 5)}
     for number, item in enumerate(items[:3]):
         for changed in (0, 1, 2, 3):
             words = item.split()
@@ -147,6 +147,34 @@ def test_benchmark_passages_are_found_with_substitutions(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got} == expected
     assert all(r["n_equal"] >= 0.8 * r["n_words"] for r in got)
     assert decontaminate.find_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
+    assert decontaminate.find_leaks(frame(spark, texts).limit(0), benchmark).count() == 0
+
+
+def longest_alike(doc, item):
+    """Longest stretch with four of five words equal, by trying all of them."""
+    best = 0
+    for shift in range(1 - len(item), len(doc)):
+        same = [doc[i] == item[i - shift] for i in range(max(0, shift), min(len(doc), shift + len(item)))]
+        for i in range(len(same)):
+            best = max([best, *(j - i for j in range(i + 1, len(same) + 1) if 5 * sum(same[i:j]) >= 4 * (j - i))])
+    return best
+
+
+def test_benchmark_items_of_any_length_match_trying_all_stretches(spark):
+    rng = random.Random(17)
+    items = [[rng.choice("abcdefgh") + str(rng.randrange(9)) for _ in range(size)] for size in range(1, 19)]
+    docs = []
+    for item in items * 4:
+        changed = rng.sample(range(len(item)), min(len(item), len(item) // 5 + rng.randrange(2)))
+        docs.append(sentence(rng, rng.randrange(9)) + ["xx" if i in changed else w for i, w in enumerate(item)] + sentence(rng, rng.randrange(9)))
+    docs.append(docs[-1] * 40 + items[9])
+    # Two texts under one id, the first far shorter.
+    rows = [(i, " ".join(doc)) for i, doc in enumerate(docs)] + [(len(docs) - 1, "short text")]
+    want = {(d, i): size for d, doc in enumerate(docs[:-1]) for i, item in enumerate(items) if (size := longest_alike(doc, item)) >= min(13, len(item))}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["n_words"] for r in decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert (len(docs) - 1, 9) in got
+    assert {pair: size for pair, size in got.items() if pair[0] < len(docs) - 1} == want
 
 
 @pytest.mark.parametrize("batch", [10_000, 3])

@@ -125,6 +125,26 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert all(0 <= r["score"] <= 1 for r in held_out)
 
 
+def bundle(text):
+    """Bound and bundled trigrams of one text, letter by letter."""
+    slots = [int(language_id._slot_table()[ord(c)]) for c in f" {text.lower()} "]
+    slots = [slot for i, slot in enumerate(slots) if slot or not i or slots[i - 1]]
+    vectors = language_id._VECTORS.astype(int)
+    grams = zip(slots, slots[1:], slots[2:])
+    return sum((vectors[a] * np.roll(vectors[b], 1) * np.roll(vectors[c], 2) for a, b, c in grams), np.zeros(language_id.DIMENSIONS, int))
+
+
+def test_language_bundles_match_letter_by_letter(monkeypatch):
+    # Invented texts, some from a script of many letters; small slices make every text cross several.
+    rng = random.Random(5)
+    texts = ["", "Ab, cé  d", "x"] + ["".join(chr(0x4E00 + rng.randrange(900)) for _ in range(40)) for _ in range(60)]
+    for size in (4096, 64):
+        monkeypatch.setattr(language_id, "GRAMS_AT_ONCE", size)
+        vectors, has_letter = language_id.bundles(texts)
+        assert has_letter.tolist() == [bool(text) for text in texts]
+        assert all((vectors[i] == bundle(text)).all() for i, text in enumerate(texts))
+
+
 def test_language_without_letters_or_prototypes(spark):
     docs = frame(spark, [None, "", "123 !?", "hello"])
     prototypes = language_id.fit_prototypes(docs)
