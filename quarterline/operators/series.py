@@ -96,12 +96,14 @@ def stitch_legs(*legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(stitched, overlaps)``. ``overlaps`` lists each month of a
     series holding more than one value (within a leg or across legs); such
     series are left out of ``stitched`` entirely. The legs are melted and
-    grouped once: after the grouping a series holds one row per month, so
+    shuffled once: after the grouping a series holds one row per month, so
     the series-wide flag is a window over a calendar-bounded group.
     """
     union = legs[0]
     for leg in legs[1:]:
         union = union.unionByName(leg)
+    # Dealt by series once: the groups by month and quarter and the windows over a series stay put.
+    union = union.repartition("area", "label2")
     per_month = (union.groupBy("area", "label2", "month_p")
                  .agg(F.count("value").alias("values"), F.max("value").alias("value"),
                       F.max("leg").alias("leg"), F.collect_set("leg").alias("legs")))

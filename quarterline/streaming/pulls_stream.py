@@ -2,7 +2,7 @@
 
 Pull records arrive as files in a folder, in any order (a late record of an
 older day may arrive after a newer pull). A Structured Streaming query reads
-them incrementally and folds every micro-batch into a compact state table:
+them incrementally and folds every micro-batch into a compact state:
 
 - only landed records count (status 200 with a file);
 - per ``(name, day, output_file, chunk)`` the latest record wins, which makes the
@@ -11,12 +11,14 @@ them incrementally and folds every micro-batch into a compact state table:
   superseded day can never bring an old file back, and the state grows with
   the current pulls, not with the history.
 
-Each micro-batch writes a new state version named by its batch id and then
-records that version as committed; a replayed batch (after a stop between
-the write and the commit) rewrites the same version, so records are neither
-lost nor counted twice. The streaming checkpoint tracks which input files
-were read. ``current_files`` reads the latest committed version and derives
-the same columns as the batch ``latest_pull_files``.
+The state lies in parts. Each micro-batch writes a part of its own and takes
+in the parts before it only while these are at most twice as large, so a
+small batch leaves a large state where it is, and the number of parts grows
+with the logarithm of the state. A commit then names the parts that count; a
+replayed batch (after a stop between the write and the commit) rewrites its
+own part, so records are neither lost nor counted twice. The streaming
+checkpoint tracks which input files were read. ``current_files`` derives the
+same columns as the batch ``latest_pull_files``.
 """
 
 from __future__ import annotations
@@ -30,24 +32,26 @@ from quarterline.operators.pulls import LANDED_STATUS
 from quarterline.session import fresh_dir
 from quarterline.sources import tables as T
 
-STATE_COLUMNS = ("name", "output_file", "day", "retrieved_at_utc", "chunk", "chunks_total")
+STATE_SCHEMA = """name string, output_file string, day date, retrieved_at_utc timestamp,
+chunk int, chunks_total int"""
+COMMIT_SCHEMA = "batch_id long, parts array<struct<folder: string, n_rows: long>>"
 
 
 def _landed(records: DataFrame) -> DataFrame:
     return (records
             .where((F.col("http_status") == LANDED_STATUS) & F.col("output_file").isNotNull())
             .select("name", "output_file", utc_day("retrieved_at_utc").alias("day"),
-                    "retrieved_at_utc", "chunk", "chunks_total"))
+                    "retrieved_at_utc", F.col("chunk").cast("int").alias("chunk"),
+                    F.col("chunks_total").cast("int").alias("chunks_total")))
 
 
-def fold(state: DataFrame, records: DataFrame) -> DataFrame:
-    """New state from the previous state and a batch of raw pull records.
+def fold(records: DataFrame) -> DataFrame:
+    """Fold landed records, or parts folded before, into one row per chunk.
 
-    The state keeps one row per ``(name, day, output_file, chunk)`` with its
-    latest record, and only the days that are the latest of their name.
+    Keeps the latest record of every ``(name, day, output_file, chunk)``, and
+    only the days that are the latest of their name.
     """
-    union = state.select(*STATE_COLUMNS).unionByName(_landed(records))
-    per_chunk = (union.groupBy("name", "day", "output_file", "chunk")
+    per_chunk = (records.groupBy("name", "day", "output_file", "chunk")
                  .agg(F.max(F.struct("retrieved_at_utc", "chunks_total")).alias("r")))
     latest_day = per_chunk.groupBy("name").agg(F.max("day").alias("day"))
     return (per_chunk.join(latest_day, ["name", "day"], "left_semi")
@@ -68,45 +72,65 @@ def current_files(state: DataFrame) -> DataFrame:
 
 
 class PullStateStore:
-    """Versioned state table under a folder reachable by every executor.
+    """State in parts under a folder reachable by every executor; one stream writes it.
 
-    Layout: ``versions/<batch_id>/`` parquet state, ``commits/<batch_id>/``
-    a marker written after the version is complete.
+    Layout: ``parts/<batch_id>/`` and ``merged/<batch_id>/`` hold folded records,
+    ``commits/<batch_id>/`` one small file with the parts that made up the state
+    after that batch.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last: tuple[int, list[tuple[str, int]]] | None = None
 
     def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame(
-            [], "name string, output_file string, day date, retrieved_at_utc timestamp, "
-                "chunk int, chunks_total int")
-
-    def committed_batch(self) -> int | None:
-        try:
-            marks = self.spark.read.schema("batch_id long").json(f"{self.root}/commits/*")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        row = marks.agg(F.max("batch_id").alias("b")).first()
-        return None if row is None or row["b"] is None else int(row["b"])
+        return self.spark.createDataFrame([], STATE_SCHEMA)
+
+    def committed(self) -> tuple[int, list[tuple[str, int]]] | None:
+        """The last committed batch and its parts with their rows, oldest first.
+
+        The commits are read once; later batches of this store build on what it knows.
+        """
+        if self._last is None:
+            try:
+                commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits/*")
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                return None
+            last = commits.agg(F.max(F.struct("batch_id", "parts"))).first()[0]
+            if last is not None:
+                self._last = last["batch_id"], [(p["folder"], p["n_rows"]) for p in last["parts"]]
+        return self._last
 
     def read(self) -> DataFrame:
-        batch = self.committed_batch()
-        if batch is None:
-            return self._empty()
-        return self.spark.read.parquet(f"{self.root}/versions/{batch}")
+        """The state as one table."""
+        last = self.committed()
+        return fold(self._parts(last[1])) if last and last[1] else self._empty()
+
+    def _parts(self, parts: list[tuple[str, int]]) -> DataFrame:
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*[f"{self.root}/{folder}" for folder, _ in parts])
+
+    def _write(self, records: DataFrame, folder: str) -> tuple[str, int]:
+        fold(records).write.mode("overwrite").parquet(f"{self.root}/{folder}")
+        return folder, self._parts([(folder, 0)]).count()
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
-        last = self.committed_batch()
-        if last is not None and batch_id <= last:
+        """Add one batch of raw pull records."""
+        last, parts = self.committed() or (-1, [])
+        if batch_id <= last:
             return  # replay of a batch already folded in
-        new = fold(self.read(), records)
-        new.write.mode("overwrite").parquet(f"{self.root}/versions/{batch_id}")
-        (self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
+        new = [self._write(_landed(records), f"parts/{batch_id}")]
+        kept = list(parts)
+        while kept and kept[-1][1] <= 2 * sum(n for _, n in new):
+            new.append(kept.pop())
+        if len(new) > 1:
+            new = [self._write(self._parts(new), f"merged/{batch_id}")]
+        kept += [part for part in new if part[1]]
+        (self.spark.createDataFrame([(batch_id, kept)], COMMIT_SCHEMA).coalesce(1)
          .write.mode("overwrite").json(f"{self.root}/commits/{batch_id}"))
+        self._last = batch_id, kept
 
 
 def pull_log_schema(spark: SparkSession, sample_path: str):

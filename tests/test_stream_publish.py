@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +42,38 @@ def test_stream_any_order_and_resume(spark):
     assert rows(pulls_stream.current_files(again.read())) == rows(pulls.latest_pull_files(log))
 
 
+def test_small_batches_leave_a_large_state_in_place(spark):
+    # Made-up pull records: one large delivery, then single ones, a late and a repeated one among them.
+    def record(name, day, chunk=1):
+        values = {"name": name, "output_file": f"{name}_{day}_{chunk}.csv", "http_status": 200, "chunk": chunk, "chunks_total": 1}
+        return values | {"retrieved_at_utc": datetime(2024, 5, day, 12)}
+
+    schema = """name string, output_file string, http_status int, chunk int, chunks_total int,
+    retrieved_at_utc timestamp"""
+    batches = [[record(f"pull{i}", 5) for i in range(40)]] + [[record(f"pull{i}", day)] for i, day in enumerate((6, 4, 5, 7, 9, 3))]
+    store = pulls_stream.PullStateStore(spark, tempfile.mkdtemp(prefix="pull-state-"))
+    seen = []
+    for number, batch in enumerate(batches):
+        store.apply(spark.createDataFrame(batch, schema), number)
+        store.apply(spark.createDataFrame(batch, schema), number)
+        seen += batch
+        assert store.committed()[1][0] == ("parts/0", 40)
+        assert len(store.committed()[1]) <= 4
+    reopened = pulls_stream.PullStateStore(spark, store.root)
+    assert reopened.committed() == store.committed()
+    assert rows(pulls_stream.current_files(reopened.read())) == rows(pulls.latest_pull_files(spark.createDataFrame(seen, schema)))
+
+
+def test_second_delivery_continues_the_stream(spark, data_root, tmp_path):
+    base, source = os.path.join(data_root, "sf0.01"), tmp_path / "records"
+    source.mkdir()
+    for name in ("pull_log", "pull_log_next"):
+        shutil.copy(os.path.join(base, f"{name}.parquet"), source / f"{name}.parquet")
+        landed = spark.read.parquet(str(source))
+        store = pulls_stream.run_stream(spark, str(source), landed.schema, str(tmp_path / "state"), str(tmp_path / "checkpoint"))
+        assert rows(pulls_stream.current_files(store.read())) == rows(pulls.latest_pull_files(landed))
+
+
 def test_pivot_fails_on_repeated_key(spark):
     fact = spark.createDataFrame([("a", "2005Q2", "lfpr", 1.0), ("a", "2005Q2", "lfpr", 2.0)],
                                  "area string, quarter_id string, indicator_code string, value double")
