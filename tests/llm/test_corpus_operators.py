@@ -233,7 +233,8 @@ def test_pipeline_keeps_clean_texts_under_a_repeated_id(spark, tmp_path):
     first, second, third, item = (" ".join(sentence(rng, 40)) for _ in range(4))
     rows = [(1, first), (2, f"{first} end"), (2, second), (3, third), (3, f"{third[::-1]} {item}")]
     docs = spark.createDataFrame([(i, text, "en", "made up", len(text)) for i, text in rows], SCHEMA)
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # An item of one word does not make a document a leak.
+    spark.createDataFrame([(1, item), (2, first.split()[3])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = corpus_pipeline.keep_one_copy(spark, docs, str(tmp_path))
     assert {r["text"] for r in kept.collect()} == {first, *(text for _, text in rows[2:])}
     clean = corpus_pipeline.drop_leaks(spark, kept, str(tmp_path))
