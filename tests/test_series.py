@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from quarterline import session
 from quarterline.operators import derive, reshape, series
 from tests.conftest import rows
 
@@ -106,3 +108,19 @@ def test_wide_series_leaves_out_repeated_series(spark):
     assert rows(s, "area", "label2", "period", "growth") == [
         ("north", "gross domestic product", 2026 * 4, 2.8),
         ("north", "gross domestic product", 2026 * 4 + 1, None)]
+
+
+@pytest.fixture
+def dealt_index(spark, monkeypatch):
+    """Stitched index of twelve series, dealt as if a task held ten rows only."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    hist, cur = (spark.createDataFrame([(f"area {a}", "all", m, 100.0 + m, leg) for a in range(12) for m in months],
+                                       "area string, label2 string, month_p int, value double, leg string")
+                 for leg, months in (("history", range(24000, 24012)), ("current", range(24012, 24024))))
+    return series.stitch_legs(hist, cur, cells=12 * 24)[0]
+
+
+def test_quarter_means_run_in_tasks_sized_by_rows(dealt_index):
+    means = series.complete_quarter_mean(dealt_index, ["area", "label2"], out_col="cpi")
+    assert means.rdd.getNumPartitions() == 29
+    assert means.where("months_present = 3").count() == 12 * 8
