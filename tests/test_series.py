@@ -124,3 +124,10 @@ def test_quarter_means_run_in_tasks_sized_by_rows(dealt_index):
     means = series.complete_quarter_mean(dealt_index, ["area", "label2"], out_col="cpi")
     assert means.rdd.getNumPartitions() == 29
     assert means.where("months_present = 3").count() == 12 * 8
+
+
+def test_yearly_inflation_stays_in_the_tasks_of_its_index(dealt_index):
+    means = series.complete_quarter_mean(dealt_index, ["area", "label2"], out_col="cpi")
+    inflation = means.select("area", derive.pct_change("cpi", 4, ["area", "label2"]).alias("i"))
+    assert inflation.rdd.getNumPartitions() == 29
+    assert inflation.where("i > 0").count() == 12 * 4
