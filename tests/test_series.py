@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterline import session
-from quarterline.operators import derive, reshape, series
+from quarterline.operators import checks, derive, reshape, series
 from tests.conftest import rows
 
 
@@ -131,3 +131,12 @@ def test_yearly_inflation_stays_in_the_tasks_of_its_index(dealt_index):
     inflation = means.select("area", derive.pct_change("cpi", 4, ["area", "label2"]).alias("i"))
     assert inflation.rdd.getNumPartitions() == 29
     assert inflation.where("i > 0").count() == 12 * 4
+
+
+def test_finite_ratios_stay_in_the_tasks_of_the_index(spark, dealt_index):
+    level = spark.createDataFrame([], "area string, period int, y double")
+    index = series.complete_quarter_mean(dealt_index.withColumn("value", F.when(F.col("month_p") >= 24012, F.col("value")).otherwise(0.0)),
+                                         ["area", "label2"], out_col="cpi")
+    found = checks.finite_ratios(level, index)
+    assert found.rdd.getNumPartitions() >= 29
+    assert found.count() == 12 * 4
