@@ -18,7 +18,8 @@ group is exactly its connected component, while most pairs within a group are ne
 
 Before two texts are compared in full, their sketches are: a sketch holds, per bit, whether an odd
 number of shingles fell on it. Each differing bit proves a differing shingle, so half-similar texts
-are told apart without reading them, and no link is lost.
+are told apart without reading them, and no link is lost. Large sets fill such a sketch, so each has
+a wider one too, which only pairs that pass the first are compared by.
 """
 
 from __future__ import annotations
@@ -78,17 +79,34 @@ def prefix_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.where(sizes > 0, sizes - (sizes * percent + 99) // 100 + 1, 0)
 
 
-def sketches(rows: np.ndarray, values: np.ndarray, n_sets: int) -> np.ndarray:
-    """Per set a row of bits: whether an odd number of its values fell on each."""
-    found = np.zeros(n_sets * SKETCH_LONGS, np.uint64)
+def sketches(rows: np.ndarray, values: np.ndarray, longs: np.ndarray) -> pa.Array:
+    """Per set a list of ``longs`` longs of bits: whether an odd number of its values fell on each."""
+    wide = longs[rows]
+    rows, values, wide = rows[wide > 0], values[wide > 0], wide[wide > 0]
+    found = np.zeros(int(longs.sum()), np.uint64)
     spread = mix(values)
-    place = rows * SKETCH_LONGS + (spread >> np.uint64(6)).astype(np.int64) % SKETCH_LONGS
+    place = (np.cumsum(longs) - longs)[rows] + (spread >> np.uint64(6)).astype(np.int64) % wide
     np.bitwise_xor.at(found, place, np.uint64(1) << (spread & np.uint64(63)))
-    return found.view(np.int64)
+    return lists(longs, found.view(np.int64))
+
+
+def wide_longs(sizes: np.ndarray) -> np.ndarray:
+    """Longs in the wide sketch of a set: a power of two with a bit per shingle, none for small sets."""
+    powers = 2 ** np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    return np.where(sizes > 64 * SKETCH_LONGS, powers, 0)
+
+
+def differing_bits(a: np.ndarray, b: np.ndarray) -> int:
+    """Bits in which two wide sketches differ, the longer one folded to the length of the other."""
+    longs = min(len(a), len(b))
+    if not longs:
+        return 0
+    folded = [np.bitwise_xor.reduce(x.reshape(-1, longs), axis=0) for x in (a, b)]
+    return int(np.bitwise_count((folded[0] ^ folded[1]).view(np.uint64)).sum())
 
 
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit digest and a sketch of the set, its prefix and one shingle more."""
+    """Per document: set size, a 128-bit digest and two sketches of the set, its prefix and one shingle more."""
     often = _often_found(docs, words)
     by_value = np.argsort(often)
     shared = docs.sparkSession.sparkContext.broadcast((often[by_value], by_value))
@@ -114,11 +132,11 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     digests.append(pa.array((sums[starts + sizes] - sums[starts]).view(np.int64)))
                 own = batch.column(0).slice(row, len(sizes))
                 row += len(sizes)
-                sketch = lists(np.full(len(sizes), SKETCH_LONGS), sketches(rows, values, len(sizes)))
-                columns = [own, pa.array(sizes.astype(np.int64)), *digests, sketch, lists(length, ordered[keep].view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "digest", "digest2", "sketch", "prefix"])
+                drawn = [sketches(rows, values, longs) for longs in (np.full(len(sizes), SKETCH_LONGS), wide_longs(sizes))]
+                columns = [own, pa.array(sizes.astype(np.int64)), *digests, *drawn, lists(length, ordered[keep].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "digest", "digest2", "sketch", "wide", "prefix"])
 
-    schema = "doc long, n long, digest long, digest2 long, sketch array<long>, prefix array<long>"
+    schema = "doc long, n long, digest long, digest2 long, sketch array<long>, wide array<long>, prefix array<long>"
     return stored(docs.select("doc", "text").mapInArrow(sign, schema), "signatures")
 
 
@@ -203,9 +221,27 @@ def _sketches_agree(percent: int) -> Column:
     return (total - differ) * (100 + percent) >= total * 2 * percent
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _wide_sketches_agree(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets can be similar enough, by their wide sketches."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column("total").to_numpy()
+            sides = [(x.offsets.to_numpy(), x.values.to_numpy()) for x in (batch.column("left"), batch.column("right"))]
+            differ = np.array([
+                differing_bits(*(values[at[row] : at[row + 1]] for at, values in sides)) for row in range(len(total))
+            ], np.int64)
+            keep = (total - differ) * (100 + percent) >= total * 2 * percent
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    drawn = signatures.select("doc", "n", "wide")
+    joined = pairs.join(drawn.toDF("a", "n", "left"), "a").join(drawn.toDF("b", "m", "right"), "b")
+    return joined.select("a", "b", (F.col("n") + F.col("m")).alias("total"), "left", "right").mapInArrow(compare, "a long, b long")
+
+
+def _verify(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole shingle sets are similar enough."""
-    pairs = stored(pairs, "pairs")
+    pairs = stored(_wide_sketches_agree(pairs, signatures, percent), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
     filter_row = docs.sparkSession.sparkContext.broadcast(bit_filter.build(wanted, "doc"))
 
@@ -278,7 +314,7 @@ def link_documents(
         .join(drawn.alias("b"), (F.col("b") == F.col("b.doc")) & _sketches_agree(percent))
         .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
     )
-    links = stored(_verify(near_ties, docs, words, percent), "links")
+    links = stored(_verify(near_ties, distinct, docs, words, percent), "links")
     groups = components(links).select(F.col("node").alias("doc"), "component")
     grouped = stored(postings.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc")), "grouped-keys")
     split = grouped.groupBy("key").agg((F.min("component") < F.max("component")).alias("split")).where("split").select("key")
@@ -289,7 +325,7 @@ def link_documents(
         .join(open_.alias("b"), (F.col("a.key") == F.col("b.key")) & apart & _sketches_agree(percent))
         .select(F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b"))
     )
-    rest = _verify(across.distinct(), docs, words, percent)
+    rest = _verify(across.distinct(), distinct, docs, words, percent)
     found = components(links.union(rest)).select(F.col("node").alias("first"), "component")
     members = firsts.join(found, "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
     return signatures.join(members, ["n", "digest", "digest2"], "left").select(
