@@ -79,15 +79,20 @@ def prefix_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.where(sizes > 0, sizes - (sizes * percent + 99) // 100 + 1, 0)
 
 
-def sketches(rows: np.ndarray, values: np.ndarray, longs: np.ndarray) -> pa.Array:
-    """Per set a list of ``longs`` longs of bits: whether an odd number of its values fell on each."""
+def drawn_bits(rows: np.ndarray, values: np.ndarray, longs: np.ndarray) -> np.ndarray:
+    """Per set ``longs`` longs of bits: whether an odd number of its values fell on each."""
     wide = longs[rows]
     rows, values, wide = rows[wide > 0], values[wide > 0], wide[wide > 0]
     found = np.zeros(int(longs.sum()), np.uint64)
     spread = mix(values)
     place = (np.cumsum(longs) - longs)[rows] + (spread >> np.uint64(6)).astype(np.int64) % wide
     np.bitwise_xor.at(found, place, np.uint64(1) << (spread & np.uint64(63)))
-    return lists(longs, found.view(np.int64))
+    return found.view(np.int64)
+
+
+def sketches(rows: np.ndarray, values: np.ndarray, n_sets: int) -> np.ndarray:
+    """The short sketch of each set, ``SKETCH_LONGS`` longs."""
+    return drawn_bits(rows, values, np.full(n_sets, SKETCH_LONGS))
 
 
 def wide_longs(sizes: np.ndarray) -> np.ndarray:
@@ -132,8 +137,9 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     digests.append(pa.array((sums[starts + sizes] - sums[starts]).view(np.int64)))
                 own = batch.column(0).slice(row, len(sizes))
                 row += len(sizes)
-                drawn = [sketches(rows, values, longs) for longs in (np.full(len(sizes), SKETCH_LONGS), wide_longs(sizes))]
-                columns = [own, pa.array(sizes.astype(np.int64)), *digests, *drawn, lists(length, ordered[keep].view(np.int64))]
+                sketch = lists(np.full(len(sizes), SKETCH_LONGS), sketches(rows, values, len(sizes)))
+                wide = lists(wide_longs(sizes), drawn_bits(rows, values, wide_longs(sizes)))
+                columns = [own, pa.array(sizes.astype(np.int64)), *digests, sketch, wide, lists(length, ordered[keep].view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "digest", "digest2", "sketch", "wide", "prefix"])
 
     schema = "doc long, n long, digest long, digest2 long, sketch array<long>, wide array<long>, prefix array<long>"
@@ -167,7 +173,8 @@ def _postings(signatures: DataFrame, limit: int, percent: int, repeated: DataFra
     ``most`` bounds the overlap of two sets whose first common shingles are the key's: those and
     all that follow in the set.
     """
-    wanted = signatures.sparkSession.sparkContext.broadcast(None if repeated is None else bit_filter.build(repeated, "key"))
+    found = None if repeated is None else bit_filter.build(repeated, "key", bit_filter.bits_for(repeated.count()))
+    wanted = signatures.sparkSession.sparkContext.broadcast(found)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in each_size(batches):

@@ -7,9 +7,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quarterline.llm import decontaminate, graph, jaccard_join, line_dedup, passages
+from quarterline.llm import bit_filter, decontaminate, graph, jaccard_join, line_dedup, passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -77,6 +78,31 @@ def test_sketches_never_differ_in_more_bits_than_sets_in_values():
             assert differ <= 2 * changed and (differ > 0 or not changed)
 
 
+def test_wide_sketches_tell_large_sets_apart():
+    rng = np.random.default_rng(4)
+    shared, own, other = (rng.integers(0, 2**63, size, dtype=np.uint64) for size in (6000, 2000, 5000))
+    sets = [np.concatenate([shared, own]), np.concatenate([shared, other]), shared[:100]]
+    sizes = np.array([len(x) for x in sets])
+    longs = jaccard_join.wide_longs(sizes)
+    bits = jaccard_join.drawn_bits(np.repeat(np.arange(3), sizes), np.concatenate(sets), longs)
+    a, b, small = np.split(bits, np.cumsum(longs)[:-1])
+    assert (len(a), len(b), len(small)) == (128, 256, 0)
+    # The two share less than half of their values, so they must not pass for similar at 80 %.
+    total, differ = len(sets[0]) + len(sets[1]), jaccard_join.differing_bits(a, b)
+    assert total - 8 * total // 9 < differ <= 7000
+    assert jaccard_join.differing_bits(a, a) == jaccard_join.differing_bits(a, small) == 0
+
+
+def test_bit_filter_keeps_other_values_out_however_many_are_in(spark, monkeypatch):
+    monkeypatch.setattr(bit_filter, "BITS", 1 << 10)
+    values = spark.range(8000).select(F.xxhash64("id").alias("v"))
+    row = bit_filter.build(values, "v", bit_filter.bits_for(8000))
+    known = values.toArrow()["v"].to_numpy()
+    assert bit_filter.may_hold(row, known).all()
+    others = np.random.default_rng(5).integers(-(2**63), 2**63, 8000)
+    assert bit_filter.may_hold(row, others).mean() < 0.1
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert jaccard_join.link_documents(frame(spark, ["x"]).limit(0)).collect() == []
 
