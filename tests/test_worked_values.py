@@ -7,8 +7,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from quarterline import session
 from quarterline.functions.labels import loose_label, norm_label
 from quarterline.operators import cube, profile, questions, reconcile, star
+from quarterline.plans.publish import pivot_fact_checked
 from tests.conftest import rows
 
 LO, HI = 8000, 8005          # 2000Q1 .. 2001Q2
@@ -63,6 +65,21 @@ def test_fact_values_and_statuses(spark, frame):
     assert got["south", "2001Q1", "gdp_level"] == (None, "missing", None)
 
 
+def test_pivoted_fact_stays_in_the_tasks_of_its_frame(spark, frame, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    lineage = spark.createDataFrame([("north", "lfpr", "rates.csv")], "area string, indicator_code string, source_file string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = star.build_fact(session.deal(frame, 300, "area"), lineage, 8004, 8005, 300)
+        wide = pivot_fact_checked(fact.drop("period"))
+        assert wide.rdd.getNumPartitions() == 30
+        assert rows(wide, "area", "quarter_id", "lfpr", "gdp_growth_yoy") == [
+            ("north", "2001Q1", 62.0, 6.0), ("north", "2001Q2", None, 4.0), ("south", "2001Q1", None, None), ("south", "2001Q2", None, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_analysis_lags_reach_before_the_window(frame):
     table = star.build_analysis(star.with_lags(frame), 8005, 8005)
     north = next(r for r in table.collect() if r["area"] == "north")
