@@ -20,6 +20,13 @@ def test_leading_nulls_of_series_with_any_value(spark):
     assert got == [("u", "3Q1", True)]
 
 
+def test_leading_nulls_sort_quarters_before_they_become_single_values(spark):
+    dense = spark.createDataFrame([("a", 10, None, 1.0)], "area string, period int, u double, v double")
+    plan = checks.leading_nulls(dense, {"u": 1, "v": 0}, 10)._jdf.queryExecution().executedPlan().toString()
+    # A plan lists the last step first.
+    assert 0 < plan.index("Generate") < plan.index("Window")
+
+
 def test_spells_end_at_any_other_quarter(spark):
     gap = [("a", 40, 1.0, 1.0), ("a", 41, 2.0, 1.0), ("a", 42, None, 1.0), ("a", 43, 1.0, 2.0), ("a", 45, 1.0, 1.0), ("a", 46, 0.0, 1.0),
            ("b", 40, 1.0, 2.0), ("b", 41, 2.0, 1.0), ("b", 42, 1.0, None)]
