@@ -140,3 +140,30 @@ def test_finite_ratios_stay_in_the_tasks_of_the_index(spark, dealt_index):
     found = checks.finite_ratios(level, index)
     assert found.rdd.getNumPartitions() >= 29
     assert found.count() == 12 * 4
+
+
+@pytest.fixture
+def wide_legs(spark):
+    """Months of two wide extracts in a made-up layout, one series in two rows of a leg."""
+    hist = spark.createDataFrame([("f", "..North", "Rice", "1.5", " 2 "), ("f", "South", "Rice", "..", None), ("g", "South", "Rice", "7", "x")],
+                                 "source_file string, geolocation string, commodity_description string, p2017_nov string, p2017_dec string")
+    cur = spark.createDataFrame([("h", "North", "rice ", "3", "9", "4")],
+                                "source_file string, geolocation string, commodity_description string, p2018_jan string, p2018_ave string, p2018_feb string")
+    return series.month_cells_of_legs({"history": hist, "current": cur}, "commodity_description", 5)
+
+
+def test_months_of_legs(wide_legs):
+    nov = 2017 * 12 + 10
+    assert rows(wide_legs, "area", "label2", "month_p", "value", "leg") == [
+        ("north", "rice", nov, 1.5, "history"), ("north", "rice", nov + 1, 2.0, "history"),
+        ("north", "rice", nov + 2, 3.0, "current"), ("north", "rice", nov + 3, 4.0, "current"), ("south", "rice", nov, 7.0, "history")]
+
+
+def test_finite_ratios_shuffle_series_before_they_become_months(spark, wide_legs):
+    index = series.complete_quarter_mean(series.stitch_legs(wide_legs, cells=None)[0], ["area", "label2"], out_col="cpi")
+    found = checks.finite_ratios(spark.createDataFrame([], "area string, period int, y double"), index)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # A plan lists the last step first.
+    assert plan.count("Generate") == 1
+    assert "Exchange" not in plan[plan.index("cpi"):plan.index("Generate")]
+    assert "Exchange" in plan[plan.index("Generate"):]
