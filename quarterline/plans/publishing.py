@@ -39,7 +39,7 @@ from quarterline.operators import checks, pulls, star
 from quarterline.plans.landed import Landed
 from quarterline.plans.publish import (AREA_TABLES, INPUT_CHECKS, STAR_TABLES, Star, area_bucket, bucket_runs,
                                        check_reproducible as diff_runs, export_csv, gate, gate_checks,
-                                       latest_run, publish, read_published, read_report, write_run)
+                                       latest_run, publish, read_published, read_report, repeated_fact_keys, write_run)
 from quarterline.session import fresh_dir
 from quarterline.sources import tables as T
 
@@ -84,8 +84,7 @@ def star_constraints(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "dim_indicator.primary_key": checks.unique_key(di, ["indicator_code"]),
         "dim_indicator.not_null": di.where(F.col("indicator_code").isNull()
                                            | F.col("is_model_input").isNull()),
-        "fact_indicator_quarter.primary_key":
-            checks.unique_key(fact, ["area", "quarter_id", "indicator_code"]),
+        "fact_indicator_quarter.primary_key": repeated_fact_keys(fact),
         "fact_indicator_quarter.not_null":
             fact.where(F.col("area").isNull() | F.col("quarter_id").isNull()
                        | F.col("indicator_code").isNull() | F.col("value_status").isNull()),

@@ -10,6 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from quarterline import session
 from quarterline.operators import pulls
 from quarterline.plans import publish as P
 from quarterline.plans.landed import Landed
@@ -132,3 +133,19 @@ def test_loaded_star_tables_meet_their_constraints(spark, data_root):
     assert {r["table_name"] for r in got} == set(publishing.LOAD_ORDER)
     assert all(r["violations"] == 0 for r in got), [r for r in got if r["violations"]]
     assert spark.table("dim_quarter").count() == 83
+
+
+def test_a_task_writes_one_bucket_of_areas_or_a_part_of_it(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    table = spark.range(4000).select(F.concat(F.lit("area "), F.col("id") % 400).alias("area"), "id")
+    dealt = P.in_buckets(table, 4000)
+    tasks = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("bucket").alias("buckets"), F.count(F.lit(1)).alias("rows")).collect()
+    assert {t["buckets"] for t in tasks} == {1}
+    assert len(tasks) > P.BUCKETS
+    assert rows(dealt.drop("bucket")) == rows(table)
+
+
+def test_repeated_fact_keys(spark):
+    fact = spark.createDataFrame([("a", "2005Q2", "lfpr", 1.0), ("a", "2005Q2", "lfpr", 2.0), ("a", "2005Q3", "lfpr", 2.0), (None, "2005Q2", "lfpr", 1.0)],
+                                 "area string, quarter_id string, indicator_code string, value double")
+    assert rows(P.repeated_fact_keys(fact)) == [("a", "2005Q2", "lfpr", 2)]
