@@ -142,14 +142,28 @@ def test_finite_ratios_stay_in_the_tasks_of_the_index(spark, dealt_index):
     assert found.count() == 12 * 4
 
 
-@pytest.fixture
-def wide_legs(spark):
+def months_of_legs(spark, cells):
     """Months of two wide extracts in a made-up layout, one series in two rows of a leg."""
     hist = spark.createDataFrame([("f", "..North", "Rice", "1.5", " 2 "), ("f", "South", "Rice", "..", None), ("g", "South", "Rice", "7", "x")],
                                  "source_file string, geolocation string, commodity_description string, p2017_nov string, p2017_dec string")
     cur = spark.createDataFrame([("h", "North", "rice ", "3", "9", "4")],
                                 "source_file string, geolocation string, commodity_description string, p2018_jan string, p2018_ave string, p2018_feb string")
-    return series.month_cells_of_legs({"history": hist, "current": cur}, "commodity_description", 5)
+    return series.month_cells_of_legs({"history": hist, "current": cur}, "commodity_description", cells)
+
+
+@pytest.fixture
+def wide_legs(spark):
+    return months_of_legs(spark, 5)
+
+
+def test_scans_of_large_extracts_send_few_partitions(spark, wide_legs):
+    # With more than 200 partitions to send to, a scan would keep all its rows in memory.
+    many = months_of_legs(spark, 201 * session.ROWS_PER_TASK)
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 201), REPARTITION_BY_NUM") == 1
+    assert plan.count(", 200), REPARTITION_BY_NUM") == 2
+    columns = "area", "label2", "month_p", "value", "leg"
+    assert rows(many, *columns) == rows(wide_legs, *columns)
 
 
 def test_months_of_legs(wide_legs):
