@@ -3,15 +3,17 @@
 The encoder keeps an agenda of neighbouring pieces that the vocabulary can merge, best first. A
 keyed hash decides for each candidate whether it is skipped. The key is made of a seed, the
 document's key and the word's place in the text, so every occurrence of a word is cut on its own,
-and repeatably. Only cuts that skip nothing are remembered and used again. Pieces, however they
-were cut, always join to the same text, so decoding loses nothing. Without dropout the pieces are
-those of the vocabulary's own library.
+and repeatably. Within a stretch of neighbouring texts, a word's cut that skips nothing serves all
+its occurrences; the others are merged side by side in arrays. Pieces, however they were cut,
+always join to the same text, so decoding loses nothing. Without dropout the pieces are those of
+the vocabulary's own library.
 """
 
 from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -22,15 +24,18 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterline.llm.segments import lists, mix
+from quarterline.llm.segments import lists, mix, release_memory, running_hashes
 
 BLANK = "▁"
 DROPOUT = 0.1
-REMEMBERED = 150_000
-# Units of up to so many characters are merged many at a time, over so many characters of text.
-SHORT = 32
-TOGETHER = 400_000
+# Texts are encoded together up to so many characters.
+TOGETHER = 1_000_000
+# Units of up to so many characters are merged many at a time, in arrays of these widths.
+WIDTHS = (2, 3, 4, 5, 6, 7, 8, 10, 12, 16, 24, 32)
+SHORT = WIDTHS[-1]
 NO_MERGE = 2**63 - 1
+CHARACTERS = 0x110000
+SLOT_BITS = 20
 
 
 def _skipped(values: np.ndarray, dropout: float) -> np.ndarray:
@@ -51,6 +56,24 @@ def _packed(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     return [data[i:j] for i, j in zip([0, *ends], ends, strict=False)]
 
 
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Every place of the runs with these starts and sizes, run by run."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+@dataclass
+class Runs:
+    """Runs of 32-bit values, each with its start and size; they may lie in any order and be shared."""
+
+    values: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> np.ndarray:
+        """The chosen runs' values, one run after another."""
+        return self.values[_places(self.starts[chosen], self.sizes[chosen])]
+
+
 class PieceCodec:
     """A vocabulary's pieces, merge order and byte pieces.
 
@@ -77,20 +100,41 @@ class PieceCodec:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.content = np.frombuffer(b"".join(content), np.uint8)
         # Where no piece joins a letter to a full stop or comma, words stand alone before those too.
-        stops = "".join(c for c in ".," if not any(regex.search(rf"\p{{L}}\{c}", name) for name in self.ids))
-        word = rf" *\p{{L}}++(?=[{stops}])|" if stops else ""
-        self.units = regex.compile(f"{word} *[^ \n]+| +|\n")
+        self.stops = [ord(c) for c in ".," if not any(regex.search(rf"\p{{L}}\{c}", name) for name in self.ids)]
+        self.letter = np.zeros(CHARACTERS, bool)
+        every = np.arange(CHARACTERS, dtype=np.uint32).tobytes().decode("utf-32-le", "surrogatepass")
+        for run in regex.finditer(r"\p{L}+", every):
+            self.letter[run.start() : run.end()] = True
+        # Characters without a piece have numbers past those of the pieces; they end up as byte pieces.
+        self.number = np.arange(size, size + CHARACTERS, dtype=np.int32)
+        for name, i in self.ids.items():
+            if len(name) == 1:
+                self.number[ord(name)] = i
+        # A blank is written as the mark; a mark that is part of the text itself is not.
+        self.number[ord(" ")] = self.number[ord(BLANK)]
+        self.number[ord(BLANK)] = size + ord(BLANK)
         # Which two neighbouring pieces make a third, by number, with a last entry that no pair reaches.
-        joined = sorted(
-            ((self.ids[name[:i]] + 1) * (size + 1) + self.ids[name[i:]] + 1, self.order[name] << 40 | whole)
+        numbers = self.ids | {c: size + ord(c) for c in set("".join(self.ids)).difference(self.ids)}
+        joined = [
+            (numbers[name[:i]] * (size + CHARACTERS + 1) + numbers[name[i:]], self.order[name] << 40 | whole)
             for name, whole in self.ids.items()
             for i in range(1, len(name))
-            if name[:i] in self.ids and name[i:] in self.ids
-        )
-        self.pairs, self.merged = np.array([*joined, (NO_MERGE, 0)], np.int64).T.copy()
-        # Per unit, the ids of its cut without skipped merges, those merges' hash inputs, and its letters' pieces.
-        self.known: dict[str, tuple[bytes, bytes, bytes]] = {}
-        self.older: dict[str, tuple[bytes, bytes, bytes]] = {}
+            if name[:i] in numbers and name[i:] in numbers
+        ]
+        pairs, merged = np.array(joined, np.int64).reshape(-1, 2).T
+        slots = self._slots(pairs)
+        sequence = np.argsort(slots, kind="stable")
+        slots = slots[sequence]
+        self.pairs, self.merged = np.append(pairs[sequence], NO_MERGE), np.append(merged[sequence], NO_MERGE)
+        # Pairs of one slot follow each other; from the last of them, the search goes to the last entry.
+        self.slot = np.full(1 << SLOT_BITS, len(pairs), np.int32)
+        self.slot[slots[::-1]] = np.arange(len(pairs))[::-1]
+        self.following = np.full(len(pairs) + 1, len(pairs))
+        self.following[np.flatnonzero(slots[1:] == slots[:-1])] = np.flatnonzero(slots[1:] == slots[:-1]) + 1
+
+    @staticmethod
+    def _slots(pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
 
     def cut(self, unit: str, key: int = 0, dropout: float = 0.0, merges: array | None = None) -> list[str]:
         """Merge a unit's characters by the agenda; ``key`` seeds which merges are skipped.
@@ -139,111 +183,173 @@ class PieceCodec:
         return array("i", found).tobytes()
 
     def _letters(self, word: str) -> bytes:
-        """The piece of each character of a short word; nothing for a word that is long or has others."""
-        if len(word) > SHORT or not set(word) <= self.ids.keys():
-            return b""
-        return array("i", map(self.ids.__getitem__, word)).tobytes()
-
-    def _learn(self, units: set[str]) -> None:
-        """Remember the units' cuts without skipped merges."""
-        by_size: dict[int, list[tuple[str, bytes]]] = {}
-        for unit in units:
-            word = unit.replace(" ", BLANK)
-            if unit in self.older:
-                self.known[unit] = self.older[unit]
-            elif unit == BLANK:
-                # A blank mark that is part of the text itself is written in byte pieces.
-                self.known[unit] = array("i", [self.of_byte[b] for b in BLANK.encode()]).tobytes(), b"", b""
-            elif letters := self._letters(word):
-                by_size.setdefault(len(word), []).append((unit, letters))
-            else:
-                merges = array("I")
-                self.known[unit] = self._ids(self.cut(word, merges=merges)), merges.tobytes(), b""
-        for size, group in by_size.items():
-            names, letters = zip(*group, strict=True)
-            self.known.update(zip(names, zip(*self._cut_together(letters, size), letters, strict=True), strict=True))
+        """The number of each character of a word whose blanks are marks."""
+        return self.number[list(map(ord, word.replace(BLANK, " ")))].tobytes()
 
     def _candidates(self, left: np.ndarray, right: np.ndarray, start: np.ndarray, keys: np.ndarray | None, dropout: float) -> np.ndarray:
         """Agenda entries of neighbouring pieces: a merge's order, start and piece, unless there is none or it is skipped."""
-        pairs = (left + 1) * (len(self.sizes) + 1) + right + 1
-        place = np.searchsorted(self.pairs, pairs)
-        found = np.where(self.pairs[place] == pairs, self.merged[place] + (start << 32), NO_MERGE)
+        pairs = left * (len(self.sizes) + CHARACTERS + 1) + right
+        place = self.slot[self._slots(pairs)]
+        wrong = np.flatnonzero(self.pairs[place] != pairs)
+        while len(wrong := wrong[place[wrong] < len(self.pairs) - 1]):
+            place[wrong] = self.following[place[wrong]]
+            wrong = wrong[self.pairs[place[wrong]] != pairs[wrong]]
+        found = self.merged[place]
+        real = np.flatnonzero(found != NO_MERGE)
+        made = found[real] + (start[real] << 32)
         if keys is not None:
-            found[_skipped(_hash_inputs(found) + keys, dropout)] = NO_MERGE
+            made[_skipped(_hash_inputs(made) + keys[real], dropout)] = NO_MERGE
+        found[real] = made
         return found
 
-    def _cut_together(
-        self, letters: Sequence[bytes], size: int, keys: np.ndarray | None = None, dropout: float = 0.0
-    ) -> tuple[list[bytes], list[bytes]]:
-        """What ``cut`` gives for many units of ``size`` characters, from the pieces of those: ids and merges."""
-        count, wide = len(letters), size + 1
+    def _merge(self, letters: np.ndarray, keys: np.ndarray | None, dropout: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What ``cut`` gives for many units, from their characters' numbers, a row each, filled up with -1.
+
+        Returns the pieces, how many each unit has, the hash inputs of the merges, and how many of those.
+        """
+        count, size = letters.shape
+        wide = size + 1
         # The place past the end holds no piece, so nothing merges with it.
         made = np.full((count, wide), -1, np.int64)
-        made[:, :size] = np.frombuffer(b"".join(letters), np.int32).reshape(count, size)
-        stop = np.tile(np.arange(1, wide + 1), (count, 1))
-        before = np.tile(np.arange(-1, size) % wide, (count, 1))
+        made[:, :size] = letters
         agenda = np.full((count, wide), NO_MERGE)
-        agenda[:, :size] = self._candidates(made[:, :-1], made[:, 1:], np.arange(size), None if keys is None else keys[:, None], dropout)
+        starts = np.tile(np.arange(size), count)
+        agenda[:, :size] = self._candidates(
+            made[:, :-1].ravel(), made[:, 1:].ravel(), starts, None if keys is None else np.repeat(keys, size), dropout
+        ).reshape(count, size)
+        stop = np.tile(np.arange(1, wide + 1), count)
+        before = np.tile(np.arange(-1, size) % wide, count)
+        merges = np.full((count, size), NO_MERGE)
+        made, flat = made.ravel(), agenda.ravel()
         rows = np.arange(count)
-        merged, merges = [rows[:0]], [rows[:0]]
-        while len(rows):
+        for step in range(size):
             i = agenda[rows].argmin(1)
-            best = agenda[rows, i]
-            open_ = best < NO_MERGE
+            best = flat[rows * wide + i]
+            open_ = np.flatnonzero(best != NO_MERGE)
+            if not len(open_):
+                break
             rows, i, best = rows[open_], i[open_], best[open_]
-            merged.append(rows)
-            merges.append(best)
-            own = None if keys is None else keys[rows]
+            merges[rows, step] = best
+            base = rows * wide
+            at = base + i
             piece = best & 0xFFFFFFFF
-            j = stop[rows, i]
-            k = stop[rows, j]
-            made[rows, i], made[rows, j] = piece, -1
-            stop[rows, i], before[rows, k] = k, i
-            agenda[rows, j] = NO_MERGE
-            agenda[rows, i] = self._candidates(piece, made[rows, k], i, own, dropout)
-            h = before[rows, i]
-            agenda[rows, h] = self._candidates(made[rows, h], piece, h, own, dropout)
-        left = made >= 0
-        owners = np.concatenate(merged)
-        inputs = _hash_inputs(np.concatenate(merges)[np.argsort(owners, kind="stable")])
-        return _packed(made[left].astype(np.int32), left.sum(1)), _packed(inputs, np.bincount(owners, minlength=count))
+            j = base + stop[at]
+            k = stop[j]
+            made[at], made[j] = piece, -1
+            stop[at], before[base + k] = k, i
+            flat[j] = NO_MERGE
+            h = before[at]
+            own = None if keys is None else np.tile(keys[rows], 2)
+            left, right = np.concatenate([piece, made[base + h]]), np.concatenate([made[base + k], piece])
+            found = self._candidates(left, right, np.concatenate([i, h]), own, dropout)
+            flat[at], flat[base + h] = found[: len(rows)], found[len(rows) :]
+        left, done = made.reshape(count, wide) >= 0, merges != NO_MERGE
+        return made[left.ravel()].astype(np.int32), left.sum(1), _hash_inputs(merges[done]), done.sum(1)
+
+    def _cut_together(
+        self, letters: Sequence[bytes], size: int, keys: np.ndarray | None = None, dropout: float = 0.0
+    ) -> tuple[list[bytes], list[bytes]]:
+        """What ``cut`` gives for many units of ``size`` characters, from the numbers of those: ids and merges."""
+        ids, counts, merges, made = self._merge(np.frombuffer(b"".join(letters), np.int32).reshape(-1, size), keys, dropout)
+        return _packed(ids, counts), _packed(merges, made)
+
+    def _cut_units(
+        self, chars: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray | None = None, dropout: float = 0.0
+    ) -> tuple[Runs, Runs]:
+        """Pieces and merges of the units that start at these places of ``chars``."""
+        parts: list[tuple[np.ndarray, ...]] = []
+        group = np.searchsorted(WIDTHS, sizes)
+        for g, width in enumerate(WIDTHS):
+            chosen = np.flatnonzero(group == g)
+            if len(chosen):
+                place = np.arange(width)
+                at = np.minimum(starts[chosen, None] + place, len(chars) - 1)
+                letters = np.where(place < sizes[chosen, None], self.number[chars[at]], -1)
+                parts.append((chosen, *self._merge(letters, None if keys is None else keys[chosen], dropout)))
+        for i in np.flatnonzero(group == len(WIDTHS)).tolist():
+            unit = chars[starts[i] : starts[i] + sizes[i]].tobytes().decode("utf-32-le").replace(" ", BLANK)
+            made = array("I")
+            ids = np.frombuffer(self._ids(self.cut(unit, 0 if keys is None else int(keys[i]), dropout, made)), np.int32)
+            parts.append((np.array([i]), ids, np.array([len(ids)]), np.array(made, np.uint32), np.array([len(made)])))
+        runs = []
+        for k, kind in ((1, np.int32), (3, np.uint32)):
+            first, count = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+            if parts:
+                chosen, lengths = np.concatenate([x[0] for x in parts]), np.concatenate([x[k + 1] for x in parts])
+                first[chosen], count[chosen] = np.cumsum(lengths) - lengths, lengths
+            runs.append(Runs(np.concatenate([np.zeros(0, kind), *(x[k] for x in parts)]), first, count))
+        return runs[0], runs[1]
+
+    def _units(self, chars: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Where units start: at blanks before a word, line ends, marks, and stops right after a word's letters.
+
+        ``texts`` are the places where texts start, each with a blank.
+        """
+        blank, alone = chars == ord(" "), (chars == ord("\n")) | (chars == ord(BLANK))
+        first = alone.copy()
+        first[1:] |= alone[:-1] | blank[1:] & ~blank[:-1]
+        first[texts] = True
+        if self.stops:
+            others = np.flatnonzero(~self.letter[chars])
+            last, here = others[:-1], others[1:]
+            first[here[(here - last > 1) & (blank | alone)[last] & np.isin(chars[here], self.stops)]] = True
+        return np.flatnonzero(first)
 
     def encode(self, texts: list[str], keys: list[int], dropout: float) -> list[bytes]:
         """Piece ids of each text as packed 32-bit numbers; its key and a word's place seed the skipped merges."""
-        units: list[str] = []
-        ends = []
-        for text in texts:
-            for i, stretch in enumerate(text.split(BLANK) if text else []):
-                if i:
-                    units.append(BLANK)
-                units += self.units.findall(stretch if i else f" {stretch}")
-            ends.append(len(units))
-        if new := set(units).difference(self.known):
-            if len(self.known) > REMEMBERED:
-                # What is still in use comes back from the older half.
-                self.older, self.known, new = self.known, {}, set(units)
-            self._learn(new)
-        whole = list(map(self.known.__getitem__, units))
-        found = [ids for ids, _, _ in whole]
+        lengths = np.array([len(text) + 1 if text else 0 for text in texts], np.int64)
+        if not lengths.any():
+            return [b""] * len(texts)
+        chars = np.frombuffer("".join(f" {text}" for text in texts if text).encode("utf-32-le"), np.uint32)
+        ends = np.cumsum(lengths)
+        starts = self._units(chars, (ends - lengths)[lengths > 0])
+        sizes = np.diff(starts, append=len(chars))
+        _, first, unit, uses = np.unique(running_hashes(chars, starts, starts + sizes), return_index=True, return_inverse=True, return_counts=True)
+        last = np.searchsorted(starts, ends)
         if dropout:
-            sizes = np.diff(ends, prepend=0)
-            places = np.arange(len(units)) - np.repeat(np.array(ends) - sizes, sizes)
-            seeds = np.repeat(mix(np.array([key % 2**64 for key in keys], np.uint64)), sizes)
+            n_units = np.diff(last, prepend=0)
+            seeds = np.repeat(mix(np.array([key % 2**64 for key in keys], np.uint64)), n_units)
+            places = _places(np.zeros(len(texts), np.int64), n_units)
             unit_keys = (mix(seeds + places.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
-            merges = [x for _, x, _ in whole]
-            unit = np.repeat(np.arange(len(units)), np.fromiter(map(len, merges), np.int64, len(units)) // 4)
-            skipped = _skipped(np.frombuffer(b"".join(merges), np.uint32) + unit_keys[unit], dropout)
-            by_size: dict[int, list[int]] = {}
-            for i in np.unique(unit[skipped]).tolist():
-                if whole[i][2]:
-                    by_size.setdefault(len(units[i]), []).append(i)
-                else:
-                    found[i] = self._ids(self.cut(units[i].replace(" ", BLANK), int(unit_keys[i]), dropout))
-            for size, chosen in by_size.items():
-                cuts, _ = self._cut_together([whole[i][2] for i in chosen], size, unit_keys[chosen], dropout)
-                for i, ids in zip(chosen, cuts, strict=True):
-                    found[i] = ids
-        return [b"".join(found[i:j]) for i, j in zip([0, *ends], ends, strict=False)]
+            # A unit that stands here once is cut with its key at once.
+            own = uses[unit] == 1
+            shared = np.flatnonzero(uses > 1)
+            number = np.zeros(len(uses), np.int64)
+            number[shared] = np.arange(len(shared))
+            pieces, merges = self._cut_units(chars, starts[first[shared]], sizes[first[shared]])
+            several = np.flatnonzero(~own)
+            run = number[unit[several]]
+            owner = np.repeat(several, merges.sizes[run])
+            own[owner[_skipped(merges.take(run) + unit_keys[owner], dropout)]] = True
+            again = np.flatnonzero(own)
+            cuts, _ = self._cut_units(chars, starts[again], sizes[again], unit_keys[again], dropout)
+            run = number[unit]
+            run[again] = len(shared) + np.arange(len(again))
+            pieces = Runs(
+                np.concatenate([pieces.values, cuts.values]),
+                np.concatenate([pieces.starts, cuts.starts + len(pieces.values)]),
+                np.concatenate([pieces.sizes, cuts.sizes]),
+            )
+        else:
+            pieces, _ = self._cut_units(chars, starts[first], sizes[first])
+            run = unit
+        ids = pieces.take(run)
+        counts = np.diff(np.append(0, np.cumsum(pieces.sizes[run]))[last], prepend=0)
+        return _packed(*self._in_bytes(ids, counts))
+
+    def _in_bytes(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Put byte pieces for characters without a piece, in texts of so many ids each."""
+        odd = ids >= len(self.sizes)
+        if not odd.any():
+            return ids, counts
+        points = ids[odd] - len(self.sizes)
+        width = np.ones(len(ids), np.int64)
+        width[odd] += np.searchsorted([0x80, 0x800, 0x10000], points, side="right")
+        ends = np.append(0, np.cumsum(width))
+        written = np.repeat(ids, width)
+        data = points.astype(np.uint32).tobytes().decode("utf-32-le").encode()
+        written[np.repeat(odd, width)] = np.array(self.of_byte, np.int32)[np.frombuffer(data, np.uint8)]
+        return written, np.diff(ends[np.cumsum(counts)], prepend=0)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of a sequence of ids, without the blank that encoding puts in front."""
@@ -286,9 +392,8 @@ def encode_pieces(text: Column, key: Column, model_path: str, seed: int = 0, dro
             sizes = np.array([len(x) // 4 for x in found], np.int64)
             pieces = lists(sizes, np.frombuffer(b"".join(found), np.int32))
             yield pa.StructArray.from_arrays([pieces, pa.array(same, pa.bool_())], ["pieces", "lossless"])
-        # The worker lives on for other tasks, which need its memory.
-        codec.known.clear()
-        codec.older.clear()
+            # The worker lives on beside other tasks, which need its memory.
+            release_memory()
 
     encode.__annotations__ = {"batches": Iterator[tuple[pa.Array, ...]], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode, "pieces array<int>, lossless boolean")(text, key.cast("long"))

@@ -91,11 +91,21 @@ class Block:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, family: int = 0) -> np.ndarray:
         """A 64-bit hash of each span's bytes; equal bytes give equal hashes in any block."""
-        size = len(self.data)
-        sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[family][self.data] * _power_row(_STEP, size), out=sums[1:])
-        spread = (sums[ends] - sums[starts]) * _power_row(_STEP_BACK, size + 1)[starts]
-        return mix(spread + (ends - starts).astype(np.uint64))
+        return _span_hashes(_BYTE_VALUES[family][self.data], starts, ends)
+
+
+def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of 64-bit values, from their running sums."""
+    size = len(values)
+    sums = np.zeros(size + 1, dtype=np.uint64)
+    np.cumsum(values * _power_row(_STEP, size), out=sums[1:])
+    spread = (sums[ends] - sums[starts]) * _power_row(_STEP_BACK, size + 1)[starts]
+    return mix(spread + (ends - starts).astype(np.uint64))
+
+
+def running_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of code points."""
+    return _span_hashes(mix(points + np.uint64(_STEP)), starts, ends)
 
 
 def release_memory() -> None:

@@ -117,6 +117,23 @@ def test_merging_units_together_equals_merging_each(spark):
             assert cuts == [codec._ids(codec.cut(word.replace(" ", pieces.BLANK), int(key), dropout)) for key in keys]
 
 
+def test_units_of_odd_texts_are_cut_as_the_agenda_says():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = pieces.PieceCodec(file.read())
+    # Invented texts: stops, marks, runs of blanks, characters without a piece, words beyond the widest array.
+    parts = ["the", "segmentation", "e.g.", "end.", "x,y", "\u2581", "\n", " ", "   ", "\t", "é.", "漢字", "\U0001f600", "</s>", "ab" * 30]
+    rng = random.Random(3)
+    texts = ["", *("".join(rng.choice(parts) + " " * rng.randrange(2) for _ in range(rng.randrange(1, 30))) for _ in range(60))]
+    for dropout in (0.0, 0.3):
+        for key, (text, got) in enumerate(zip(texts, codec.encode(texts, list(range(len(texts))), dropout), strict=True)):
+            units = re.findall(r" *[^\W\d_]+(?=[.,])| *[^ \n\u2581]+| +|\n|\u2581", f" {text}") if text else []
+            seeds = pieces.mix(np.full(len(units), key, np.uint64)) + np.arange(len(units), dtype=np.uint64)
+            keys = (pieces.mix(seeds) >> np.uint64(32)).tolist()
+            cuts = [codec.cut(unit.replace(" ", pieces.BLANK), k, dropout) for unit, k in zip(units, keys, strict=True)]
+            marks = np.array([codec.of_byte[b] for b in pieces.BLANK.encode()], np.int32).tobytes()
+            assert got == b"".join(marks if unit == pieces.BLANK else codec._ids(cut) for unit, cut in zip(units, cuts, strict=True))
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     found = jobs.languages(spark, os.path.join(data_root, "sf0.01")).join(docs.select("doc_id", "lang"), "doc_id")
