@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -134,6 +135,19 @@ def test_units_of_odd_texts_are_cut_as_the_agenda_says():
             assert got == b"".join(marks if unit == pieces.BLANK else codec._ids(cut) for unit, cut in zip(units, cuts, strict=True))
 
 
+def test_encoding_keeps_no_words_in_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = pieces.PieceCodec(file.read())
+    codec.encode(["warm up"], [0], 0.1)
+    tracemalloc.start()
+    try:
+        # Invented: words that all differ.
+        codec.encode([" ".join(f"{i:x}word{i * i:x}" for i in range(20_000))], [1], 0.1)
+        assert tracemalloc.get_traced_memory()[0] < 500_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     found = jobs.languages(spark, os.path.join(data_root, "sf0.01")).join(docs.select("doc_id", "lang"), "doc_id")
