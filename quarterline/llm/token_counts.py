Merge the new words of many texts together (op6_token_lengths)

Symptom: Counting tokens spent most of its time in Python on texts that bring words not met before.
Evidence: On 12,000 documents counting took 38 CPU seconds the first time and 10 when all words were known. Each text merged its own few new words, so array steps cost more than their work.
Fix: Texts are cut some 130,000 characters at a time and their new words merged in one batch. Batches of words are smaller than before, so a very long text needs less memory.
Effect: at 0.6 GB of input CPU 899 -> 615 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 72 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8252 -> 4827 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 186 -> 120 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 547 -> 290 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 52 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,14 +1,15 @@
 """Token counts of a byte-level BPE vocabulary by rank-synchronous array merging.
 
-Texts are cut into pre-tokens, and each pre-token not met before joins a batch. The batch is one
-flat array of symbols with the number of the pre-token that each belongs to. A step looks up the
-merge rank of all neighbouring symbols at once and applies, in every pre-token, its lowest-ranked
-pair. When no pair is left, the symbols that survive are the tokens.
+Several texts at a time are cut into pre-tokens, and each pre-token not met before joins a batch. The
+batch is one flat array of symbols with the number of the pre-token that each belongs to. A step
+looks up the merge rank of all neighbouring symbols at once and applies, in every pre-token, its
+lowest-ranked pair. When no pair is left, the symbols that survive are the tokens.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,9 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-BATCH_BYTES = 1 << 20
+# Characters of the texts that are cut together, and of the pre-tokens in one batch. Cut one by one,
+# texts bring so few new pre-tokens that a merging step costs more than its work.
+BATCH_CHARACTERS = 1 << 17
 REMEMBERED = 1_000_000
 NONE = np.int64(2**62)
 
@@ -82,32 +85,46 @@ class MergeTable:
         return result
 
     def learn(self, tokens: set[str]) -> None:
-        """Count the symbols of new pre-tokens, in batches of about ``BATCH_BYTES`` bytes."""
+        """Count the symbols of new pre-tokens, in batches of about ``BATCH_CHARACTERS``."""
         batch: list[str] = []
         size = 0
         for token in tokens:
             batch.append(token)
             size += len(token)
-            if size >= BATCH_BYTES:
+            if size >= BATCH_CHARACTERS:
                 self.counts.update(zip(batch, self.merge([x.encode() for x in batch]).tolist(), strict=True))
                 batch, size = [], 0
         if batch:
             self.counts.update(zip(batch, self.merge([x.encode() for x in batch]).tolist(), strict=True))
 
-    def count(self, text: str | None) -> int:
-        """Tokens of one text; each special string in it is one token."""
-        parts = self.specials.split(text or "") if self.specials else [text or ""]
-        total = len(parts) - 1
-        for part in parts:
-            tokens = SPLIT.findall(part)
-            try:
-                total += sum(map(self.counts.__getitem__, tokens))
-            except KeyError:
-                if len(self.counts) > REMEMBERED:
-                    self.counts.clear()
-                self.learn(set(tokens).difference(self.counts))
-                total += sum(map(self.counts.__getitem__, tokens))
-        return total
+    def count(self, texts: Iterable[str | None]) -> list[int]:
+        """Tokens of each text; each special string in it is one token."""
+        return [n for some in together(texts) for n in self._count(some)]
+
+    def _count(self, texts: list[str | None]) -> list[int]:
+        parts = [self.specials.split(x or "") if self.specials else [x or ""] for x in texts]
+        tokens = [[token for part in x for token in SPLIT.findall(part)] for x in parts]
+        distinct = set().union(*tokens)
+        new = distinct.difference(self.counts)
+        if new and len(self.counts) > REMEMBERED:
+            self.counts.clear()
+            new = distinct
+        self.learn(new)
+        return [len(x) - 1 + sum(map(self.counts.__getitem__, y)) for x, y in zip(parts, tokens, strict=True)]
+
+
+def together(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """Successive texts in lists of about ``BATCH_CHARACTERS``; a longer text ends its list."""
+    some: list[str | None] = []
+    size = 0
+    for text in texts:
+        some.append(text)
+        size += len(text or "")
+        if size >= BATCH_CHARACTERS:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
 
 
 @lru_cache(maxsize=2)
@@ -125,8 +142,7 @@ def count_tokens(text: Column, tokenizer_path: str) -> Column:
         tokenizer_json = file.read()
 
     def count(texts: pa.Array) -> pa.Array:
-        table = _table(tokenizer_json)
-        return pa.array([table.count(x.as_py()) for x in texts], pa.int64())
+        return pa.array(_table(tokenizer_json).count(x.as_py() for x in texts), pa.int64())
 
     count.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(count, "long")(text)

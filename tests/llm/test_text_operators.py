@@ -78,6 +78,24 @@ def test_token_counts_match_the_library(spark):
     assert got == {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
 
 
+def test_new_words_of_many_texts_are_merged_together(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    # Invented: each text brings a word of its own; some texts are null, empty or repeated.
+    texts = [*(f"unheard{i * 7919} of <|endoftext|>" for i in range(300)), None, "", "of of", "of of"]
+    library = Tokenizer.from_str(vocabulary)
+    expected = [len(library.encode(t or "", add_special_tokens=False).ids) for t in texts]
+    merge, merged = token_counts.MergeTable.merge, []
+    monkeypatch.setattr(token_counts.MergeTable, "merge", lambda self, tokens: merged.append(len(tokens)) or merge(self, tokens))
+    table = token_counts.MergeTable(vocabulary)
+    assert table.count(texts) == expected
+    assert len(merged) == 1
+    # Few words are remembered and few texts cut together: the counts stay the same.
+    monkeypatch.setattr(token_counts, "REMEMBERED", 5)
+    monkeypatch.setattr(token_counts, "BATCH_CHARACTERS", 64)
+    assert table.count([*texts, *texts]) == expected * 2
+
+
 def test_pieces_round_trip_and_vary(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
